@@ -268,3 +268,34 @@ TAIL_PER_SERIES_SQL = with_panel("""
 SELECT unique_id, ds, y FROM (
   SELECT *, row_number() OVER (PARTITION BY unique_id ORDER BY ds DESC) AS r FROM panel) WHERE r <= 30
 """)
+
+
+def restart_ingest(spark: SparkSession, root: str, jobs_per_commit: int = 32) -> DataFrame:
+    """The panel loaded job by job with two interruptions and restarts; returns the final table."""
+    from tidecast.sources import restart
+
+    quotes, fetch_log = raw(spark, root, "quotes"), raw(spark, root, "fetch_log")
+    target = new_location(spark, "panel-by-job")
+    restart.load_by_job(quotes, fetch_log, target, jobs_per_commit, max_commits=1)
+    restart.load_by_job(quotes, fetch_log, target, jobs_per_commit, max_commits=2)
+    restart.load_by_job(quotes, fetch_log, target, jobs_per_commit)
+    return restart.read_loaded_panel(spark, target)
+
+
+RESTART_INGEST_SQL = INGEST_QUOTES_SQL
+
+
+def stream_ingest_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """The panel maintained by a stream over the quote rows, run, restarted on the same input, and read."""
+    from tidecast.streaming import ingest
+
+    fetch_log = raw(spark, root, "fetch_log")
+    target = new_location(spark, "panel-stream")
+    checkpoint = new_location(spark, "panel-stream-checkpoint")
+    source = ingest.file_glob(f"{root.rstrip('/')}/quotes.parquet")
+    for _ in range(2):
+        ingest.start_panel_stream(spark, source, fetch_log, target, checkpoint).awaitTermination()
+    return ingest.read_streamed_panel(spark, target)
+
+
+STREAM_INGEST_QUOTES_SQL = INGEST_QUOTES_SQL
