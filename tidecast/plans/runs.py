@@ -11,7 +11,7 @@ from tidecast.functions import labels as L
 from tidecast.operators import evaluation as E
 from tidecast.operators import runs as R
 from tidecast.plans.common import panel, raw
-from tidecast.session import new_location
+from tidecast.session import new_location, ship_package
 
 
 def mean_batch_loss(spark: SparkSession, root: str) -> DataFrame:
@@ -61,6 +61,7 @@ FROM b GROUP BY run_id, split, epoch
 
 def report_labels(spark: SparkSession, root: str, run_date: dt.date | str | None = None) -> DataFrame:
     """Per run: the dated chart name, the percent WMAPE label and the epoch loss lines."""
+    ship_package(spark)
     run_date = run_date or dt.date.today()
     runs = E.compare_models(E.join_actuals(raw(spark, root, "forecasts"), panel(spark, root)))
     train = R.mean_batch_loss(raw(spark, root, "batch_losses")).filter(F.col("split") == "train")

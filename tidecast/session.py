@@ -57,3 +57,29 @@ def store_root(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's table ``name``; runs never share or overwrite a location."""
     return f"{store_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers (once per Spark context).
+
+    Code that runs Python on executors (pandas UDFs, model kernels) calls this,
+    so a job works even when the package is not installed on the workers.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="tidecast-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(folder, "tidecast"), "zip", os.path.dirname(package_dir), os.path.basename(package_dir)
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
