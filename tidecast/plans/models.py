@@ -254,6 +254,12 @@ def tune_and_evaluate(spark: SparkSession, root: str, k: int | None = 2, n_trial
         p = ordering.restrict_to_series(p, ordering.first_k_series(p, k))
     labelled = split_by_date(p, START, CUTOFF, END)
     train, _, h, _ = _horizon_inputs(spark, root, labelled)
+    if h < 1:
+        # No validation dates for these series: nothing to forecast or score.
+        series = train.select("unique_id").distinct().unionByName(
+            spark.createDataFrame([(None,)], "unique_id string"))
+        return series.select("unique_id", F.lit(0).cast("bigint").alias("n_forecast"),
+                             F.lit(0).cast("bigint").alias("n_matched"), F.lit(None).cast("double").alias("wmape"))
     _, cfg = _tune(spark, train, h, n_trials, seed)
     fc, _, path, valid, h = _fit_forecast(spark, root, Features(), cfg, labelled=labelled, model_name="tune-and-evaluate")
     fc = fc.checkpoint(eager=True)
