@@ -236,8 +236,8 @@ def lstm_tune(spark: SparkSession, root: str, n_trials: int = 3, seed: int = 13)
         "*", F.coalesce("_best", F.lit(False)).alias("is_best"), F.lit(path).alias("model_path")).drop("_best")
 
 
-def tune_and_evaluate(spark: SparkSession, root: str, k: int | None = 2, n_trials: int = 3, seed: int = 13) -> DataFrame:
-    """Filter, keep the first k series, split, tune, refit, save, forecast, score; per-series and pooled WMAPE.
+def tune_and_evaluate(spark: SparkSession, root: str, k: int | None = None, n_trials: int = 3, seed: int = 13) -> DataFrame:
+    """Filter, keep the first k series (all by default), split, tune, refit, save, forecast, score; per-series and pooled WMAPE.
 
     Also records the parameters and pooled WMAPE as run results and writes the chart rows.
     """
