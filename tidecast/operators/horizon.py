@@ -24,12 +24,12 @@ def future_calendar(train: DataFrame, h, freq: str = "D") -> DataFrame:
     """``(unique_id, step, ds)`` for steps 1..h after each series' last training date.
 
     ``h`` is an int or a one-row DataFrame with column ``h`` (as from
-    ``infer_horizon``), which joins as a single broadcast row so the plan stays
+    ``infer_horizon``), which enters as a scalar subquery so the plan stays
     lazy. ``freq`` "D" counts calendar days, "M" month ends.
     """
     last = train.groupBy("unique_id").agg(F.max("ds").alias("_last"))
     if isinstance(h, DataFrame):
-        last = last.crossJoin(F.broadcast(h.select(F.col("h").cast("int").alias("_h"))))
+        last = last.withColumn("_h", h.select(F.col("h").cast("int")).scalar())
     else:
         last = last.withColumn("_h", F.lit(int(h)))
     # sequence(1, 0) would count down, so a horizon below 1 yields no steps.

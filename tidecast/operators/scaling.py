@@ -1,8 +1,9 @@
 """Scalers fitted on training rows and applied to all rows, with statistics kept for the inverse.
 
 Statistics are small tables (one row per window position, per series, or one
-row in all), computed with partial aggregation; per-position statistics join
-back as one broadcast row of arrays whose length is the window length.
+row in all), computed with partial aggregation. Per-series statistics join on
+the series key; global and per-position statistics enter the plan as scalar
+subqueries (per-position ones as arrays whose length is the window length).
 """
 
 from __future__ import annotations
@@ -17,11 +18,13 @@ def fit_minmax_positions(train_samples: DataFrame, column: str = "x") -> DataFra
     return exploded.groupBy("pos").agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"))
 
 
-def _stat_arrays(stats: DataFrame) -> DataFrame:
+def _with_stat_arrays(samples: DataFrame, stats: DataFrame) -> DataFrame:
+    """``samples`` plus ``_lo`` and ``_hi``: the per-position bounds as arrays, from scalar subqueries."""
     ordered = F.sort_array(F.collect_list(F.struct("pos", "lo", "hi")))
-    return stats.agg(ordered.alias("_s")).select(
-        F.transform("_s", lambda s: s["lo"]).alias("_lo"), F.transform("_s", lambda s: s["hi"]).alias("_hi")
-    )
+    arrays = stats.agg(ordered.alias("_s"))
+    lo = arrays.select(F.transform("_s", lambda s: s["lo"])).scalar()
+    hi = arrays.select(F.transform("_s", lambda s: s["hi"])).scalar()
+    return samples.withColumn("_lo", lo).withColumn("_hi", hi)
 
 
 def _minmax(v: Column, lo: Column, hi: Column) -> Column:
@@ -31,8 +34,7 @@ def _minmax(v: Column, lo: Column, hi: Column) -> Column:
 def apply_minmax_positions(samples: DataFrame, stats: DataFrame, column: str = "x",
                            name: str = "x_scaled") -> DataFrame:
     """Scale x[i] by lo_i and hi_i (0 where they are equal); later samples may leave [0, 1]."""
-    arrays = F.broadcast(_stat_arrays(stats))
-    joined = samples.crossJoin(arrays)
+    joined = _with_stat_arrays(samples, stats)
     scaled = F.transform(column, lambda v, i: _minmax(v, F.element_at("_lo", i + 1), F.element_at("_hi", i + 1)))
     return joined.withColumn(name, scaled).drop("_lo", "_hi")
 
@@ -40,7 +42,7 @@ def apply_minmax_positions(samples: DataFrame, stats: DataFrame, column: str = "
 def invert_minmax_positions(samples: DataFrame, stats: DataFrame, column: str = "x_scaled",
                             name: str = "x") -> DataFrame:
     """Map scaled windows back to values."""
-    joined = samples.crossJoin(F.broadcast(_stat_arrays(stats)))
+    joined = _with_stat_arrays(samples, stats)
     back = F.transform(column, lambda v, i: F.element_at("_lo", i + 1) + v * (F.element_at("_hi", i + 1) - F.element_at("_lo", i + 1)))
     return joined.withColumn(name, back).drop("_lo", "_hi")
 
@@ -52,14 +54,14 @@ def fit_minmax(train: DataFrame, column: str = "target") -> DataFrame:
 
 def apply_minmax(df: DataFrame, stats: DataFrame, column: str = "target", name: str = "target_scaled") -> DataFrame:
     """``(column - lo) / (hi - lo)``, 0 when hi equals lo."""
-    joined = df.crossJoin(F.broadcast(stats.select("lo", "hi")))
-    return joined.withColumn(name, _minmax(F.col(column), F.col("lo"), F.col("hi"))).drop("lo", "hi")
+    lo, hi = stats.select("lo").scalar(), stats.select("hi").scalar()
+    return df.withColumn(name, _minmax(F.col(column), lo, hi))
 
 
 def invert_minmax(df: DataFrame, stats: DataFrame, column: str = "target_scaled", name: str = "target") -> DataFrame:
     """``lo + scaled * (hi - lo)``."""
-    joined = df.crossJoin(F.broadcast(stats.select("lo", "hi")))
-    return joined.withColumn(name, F.col("lo") + F.col(column) * (F.col("hi") - F.col("lo"))).drop("lo", "hi")
+    lo, hi = stats.select("lo").scalar(), stats.select("hi").scalar()
+    return df.withColumn(name, lo + F.col(column) * (hi - lo))
 
 
 def fit_robust(train: DataFrame, key: str = "unique_id", value: str = "y") -> DataFrame:

@@ -47,13 +47,12 @@ def split_last_periods(panel: DataFrame, n: int = 12) -> DataFrame:
     """Label rows "test" from the n-th latest distinct date of the whole panel on, else "train".
 
     The distinct dates are one per calendar day, so the top-n runs on a small
-    table and the cutoff joins back as a single broadcast row.
+    table and the cutoff enters the plan as a scalar subquery.
     """
     dates = panel.select("ds").distinct()
-    cutoff = dates.orderBy(F.col("ds").desc()).limit(n).agg(F.min("ds").alias("_cutoff"))
-    labelled = panel.crossJoin(F.broadcast(cutoff))
-    label = F.when(F.col("ds") >= F.col("_cutoff"), F.lit("test")).otherwise(F.lit("train"))
-    return labelled.withColumn("split", label).drop("_cutoff")
+    cutoff = dates.orderBy(F.col("ds").desc()).limit(n).agg(F.min("ds")).scalar()
+    label = F.when(F.col("ds") >= cutoff, F.lit("test")).otherwise(F.lit("train"))
+    return panel.withColumn("split", label)
 
 
 def split_validation_tail(train: DataFrame, n: int = 30) -> DataFrame:
@@ -78,9 +77,8 @@ def split_random(samples: DataFrame, fraction: float = 0.8, seed: int = 0,
     keys = list(keys)
     order = [sample_hash(seed, *keys)] + [F.col(k) for k in keys]
     ranked = global_position(samples.select(*keys), order, "_r")
-    total = samples.agg(F.count(F.lit(1)).alias("_n"))
+    total = samples.agg(F.count(F.lit(1))).scalar()
     # floor(fraction * n) in exact decimal arithmetic, so 0.8 * 10 is 8 and not 7.
-    n_train = F.floor(F.col("_n").cast("decimal(20,0)") * F.lit(Decimal(repr(float(fraction)))))
-    labelled = ranked.crossJoin(F.broadcast(total))
+    n_train = F.floor(total.cast("decimal(20,0)") * F.lit(Decimal(repr(float(fraction)))))
     label = F.when(F.col("_r") < n_train, F.lit("train")).otherwise(F.lit("valid"))
-    return labelled.select(*keys, label.alias("split"))
+    return ranked.select(*keys, label.alias("split"))

@@ -137,10 +137,10 @@ def _fit_forecast(spark: SparkSession, root: str, features, cfg: dict, loss: str
     if features.covariate:
         origins = train.groupBy("unique_id").agg(F.max("ds").alias("origin"))
         future, _ = C.join_future_covariates(calendar, origins, macro, features.covariate)
-        moments = rows.agg(F.avg("value").alias("_mu"), F.stddev_pop("value").alias("_sd"))
-        sd = F.when(F.col("_sd") > 0, F.col("_sd")).otherwise(F.lit(1.0))
-        future = future.crossJoin(F.broadcast(moments)).select(
-            "unique_id", "step", ((F.col("value") - F.col("_mu")) / sd).alias("value"))
+        mu = rows.agg(F.avg("value")).scalar()
+        sd = rows.agg(F.stddev_pop("value")).scalar()
+        sd = F.when(sd > 0, sd).otherwise(F.lit(1.0))
+        future = future.select("unique_id", "step", ((F.col("value") - mu) / sd).alias("value"))
     inputs = HZ.forecast_inputs(rows, features, MAX_WINDOW, future)
     fc = HZ.forecast(inputs, {0: spec}, states, calendar)
     return fc.drop("trial_id"), history[0], path, valid, h
