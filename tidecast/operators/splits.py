@@ -67,18 +67,27 @@ def sample_hash(seed: int, *keys) -> "F.Column":
     return F.xxhash64(F.lit(int(seed)), *[F.col(k) for k in keys])
 
 
-def split_random(samples: DataFrame, fraction: float = 0.8, seed: int = 0,
+def label_random(samples: DataFrame, fraction: float = 0.8, seed: int = 0,
                  keys=("unique_id", "ds")) -> DataFrame:
-    """Label exactly ``floor(fraction * n)`` samples "train" and the rest "valid", reproducibly.
+    """``samples`` plus ``split``: exactly ``floor(fraction * n)`` rows "train" and the rest "valid".
 
     Samples are ranked by a seeded hash of their key (ties by the key itself),
-    so the choice depends only on the seed and the keys.
+    so the choice depends only on the seed and the keys. The ranking
+    checkpoints the rows once, so later readers of the result do not rebuild
+    ``samples``.
     """
     keys = list(keys)
     order = [sample_hash(seed, *keys)] + [F.col(k) for k in keys]
-    ranked = global_position(samples.select(*keys), order, "_r")
-    total = samples.agg(F.count(F.lit(1))).scalar()
+    ranked = global_position(samples, order, "_r")
+    total = ranked.agg(F.count(F.lit(1))).scalar()
     # floor(fraction * n) in exact decimal arithmetic, so 0.8 * 10 is 8 and not 7.
     n_train = F.floor(total.cast("decimal(20,0)") * F.lit(Decimal(repr(float(fraction)))))
     label = F.when(F.col("_r") < n_train, F.lit("train")).otherwise(F.lit("valid"))
-    return ranked.select(*keys, label.alias("split"))
+    return ranked.withColumn("split", label).drop("_r")
+
+
+def split_random(samples: DataFrame, fraction: float = 0.8, seed: int = 0,
+                 keys=("unique_id", "ds")) -> DataFrame:
+    """``(keys..., split)``: the random split of ``label_random`` for the sample keys."""
+    keys = list(keys)
+    return label_random(samples.select(*keys), fraction, seed, keys).select(*keys, "split")
