@@ -129,8 +129,8 @@ def _fit_forecast(spark: SparkSession, root: str, features, cfg: dict, loss: str
     stats = S.fit_robust(train).checkpoint(eager=True)
     rows = HZ.channel_rows(train, stats, features, macro, symbols).checkpoint(eager=True)
     spec = _spec(h, features, cfg, loss)
-    sample_rows = HZ.samples(rows, features, MAX_WINDOW, h)
-    states, history = HZ.fit_trials(sample_rows, {0: spec}, rounds, seed=spec.seed, max_samples=rows.count())
+    states, history = HZ.fit_trials(HZ.series_rows(rows, features), {0: spec}, rounds, seed=spec.seed,
+                                    max_samples=rows.count())
     path = new_location(spark, f"{model_name}-model")
     MS.save(spark, path, model_name, spec, states[0], {"robust_stats": stats})
     future = None
@@ -211,7 +211,7 @@ def _tune(spark: SparkSession, train: DataFrame, h: int, n_trials: int, seed: in
     specs = {i + 1: _spec(h, features, dict(c, loss="WMAPE", seed=seed)) for i, c in enumerate(configs)}
     stats = S.fit_robust(fit_part)
     rows = HZ.channel_rows(fit_part, stats, features).checkpoint(eager=True)
-    states, _ = HZ.fit_trials(HZ.samples(rows, features, MAX_WINDOW, h), specs, HORIZON_ROUNDS, seed=seed,
+    states, _ = HZ.fit_trials(HZ.series_rows(rows, features), specs, HORIZON_ROUNDS, seed=seed,
                               max_samples=rows.count())
     fc = HZ.forecast(HZ.forecast_inputs(rows, features, MAX_WINDOW), specs, states, future_calendar(fit_part, h))
     scored = fc.join(held, ["unique_id", "step"]).groupBy("trial_id").agg(wmape(F.col("y"), F.col("y_hat")).alias("val_loss"))
