@@ -116,12 +116,13 @@ def _horizon_inputs(spark: SparkSession, root: str, labelled=None):
 
 
 def _fit_forecast(spark: SparkSession, root: str, features, cfg: dict, loss: str | None = None,
-                  rounds: int = HORIZON_ROUNDS, labelled=None, model_name: str = "horizon"):
+                  rounds: int = HORIZON_ROUNDS, labelled=None, model_name: str = "horizon", inputs=None):
+    """Fit the shared forecaster and forecast every series; ``inputs`` reuses ``_horizon_inputs``' result."""
     from tidecast.models import horizon as HZ
     from tidecast.operators import covariates as C
     from tidecast.operators import scaling as S
 
-    train, valid, h, calendar = _horizon_inputs(spark, root, labelled)
+    train, valid, h, calendar = inputs if inputs is not None else _horizon_inputs(spark, root, labelled)
     if h < 1:
         raise ValueError("no validation dates: the horizon is empty")
     macro = raw(spark, root, "macro_series") if features.covariate else None
@@ -228,9 +229,9 @@ def lstm_tune(spark: SparkSession, root: str, n_trials: int = 3, seed: int = 13)
     """Sampled configurations scored on each series' held-out training tail; the best is refit and saved."""
     from tidecast.models.horizon import Features
 
-    train, _, h, _ = _horizon_inputs(spark, root)
-    table, cfg = _tune(spark, train, h, n_trials, seed)
-    _, _, path, _, _ = _fit_forecast(spark, root, Features(), cfg, model_name="tuned")
+    inputs = _horizon_inputs(spark, root)
+    table, cfg = _tune(spark, inputs[0], inputs[2], n_trials, seed)
+    _, _, path, _, _ = _fit_forecast(spark, root, Features(), cfg, model_name="tuned", inputs=inputs)
     best = table.orderBy(F.col("val_loss").asc_nulls_last(), "trial_id").limit(1).select(
         "trial_id", F.lit(True).alias("_best"))
     return table.join(best, "trial_id", "left").select(
@@ -254,7 +255,8 @@ def tune_and_evaluate(spark: SparkSession, root: str, k: int | None = None, n_tr
     if k is not None:
         p = ordering.restrict_to_series(p, ordering.first_k_series(p, k))
     labelled = split_by_date(p, START, CUTOFF, END)
-    train, _, h, _ = _horizon_inputs(spark, root, labelled)
+    inputs = _horizon_inputs(spark, root, labelled)
+    train, _, h, _ = inputs
     if h < 1:
         # No validation dates for these series: nothing to forecast or score.
         series = train.select("unique_id").distinct().unionByName(
@@ -262,7 +264,7 @@ def tune_and_evaluate(spark: SparkSession, root: str, k: int | None = None, n_tr
         return series.select("unique_id", F.lit(0).cast("bigint").alias("n_forecast"),
                              F.lit(0).cast("bigint").alias("n_matched"), F.lit(None).cast("double").alias("wmape"))
     _, cfg = _tune(spark, train, h, n_trials, seed)
-    fc, _, path, valid, h = _fit_forecast(spark, root, Features(), cfg, labelled=labelled, model_name="tune-and-evaluate")
+    fc, _, path, valid, h = _fit_forecast(spark, root, Features(), cfg, model_name="tune-and-evaluate", inputs=inputs)
     fc = fc.checkpoint(eager=True)
     joined = fc.join(valid, ["unique_id", "ds"], "left")
     aggs = [F.count(F.lit(1)).alias("n_forecast"), F.count("y").alias("n_matched"), wmape(F.col("y"), F.col("y_hat")).alias("wmape")]
