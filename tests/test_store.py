@@ -90,3 +90,14 @@ def test_fetcher_rejects_failures_and_empty_downloads(spark):
     fetched = vendor.fetch_symbols(symbols, fetcher).cache()
     assert _rows(vendor.loaded_series(fetched)) == [("GOOD", dt.date(2024, 1, 2), 1.0), ("GOOD", dt.date(2024, 1, 3), 2.0)]
     assert sorted(r["symbol"] for r in vendor.rejected_symbols(fetched).collect()) == ["BAD", "EMPTY"]
+
+
+def test_groups_grow_so_one_call_makes_a_bounded_number_of_commits(spark, raw, tmp_path):
+    quotes, fetch_log = raw
+    target = str(tmp_path / "bounded")
+    n_jobs = fetch_log.select("job_id").distinct().count()
+    assert restart.load_by_job(quotes, fetch_log, target, 1, max_groups=3) == min(3, n_jobs)
+    assert restart.load_by_job(quotes, fetch_log, target, 1, max_groups=3) == 0
+    commits = restart.committed_jobs(spark, target)
+    assert commits.count() == n_jobs and commits.select("attempt").distinct().count() == min(3, n_jobs)
+    assert _rows(restart.read_loaded_panel(spark, target)) == _rows(Q.build_panel(quotes, fetch_log))
