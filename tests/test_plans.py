@@ -42,3 +42,13 @@ def test_relational_jobs_have_no_python_stage_and_partitioned_windows(spark, dat
 def test_panel_resolution_aggregates_partially(spark, data_dir):
     plan = plan_of(PA.distinct_series(spark, f"{data_dir}/sf0.001"))
     assert "partial_max" in plan
+
+
+@pytest.mark.parametrize("job", [
+    PA.split_last_periods, FE.minmax_target, FE.minmax_windows, FE.future_calendar, FE.split_random,
+    EV.baseline_backtest,
+])
+def test_global_statistics_never_pair_every_row(spark, data_dir, job):
+    # One-row statistics enter as scalar subqueries, never as a join that pairs rows without keys.
+    plan = plan_of(job(spark, f"{data_dir}/sf0.001"))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
