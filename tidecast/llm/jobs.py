@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.llm import host_rules, winnowing
+from tidecast.llm import host_rules, jaccard, winnowing
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +26,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     ids = F.array_sort(F.transform("overlap.item_ids", lambda x: x.cast("string")))
     return found.select("doc_id", "overlap.n_words", "overlap.n_hit", F.size(ids).cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", ids), 256).alias("items_sha256"), "overlap.contaminated")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, named by its least doc_id."""
+    return jaccard.link_components(table(spark, folder, "documents").select("doc_id", "text"))
