@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.llm import host_rules, jaccard, winnowing
+from tidecast.llm import byte_pairs, host_rules, jaccard, token_files, winnowing
+from tidecast.session import new_location
+
+#: The id that closes a document in token files.
+END_ID = 2
+
+
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def tokenizer_definition() -> str:
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +47,15 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to, named by its least doc_id."""
     return jaccard.link_components(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def token_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files, and read each one's place, length and checksum back from them."""
+    path = new_location(spark, "token-files")
+    token_files.write_token_files(table(spark, folder, "documents"), path, tokenizer_definition(), END_ID)
+    return token_files.read_token_files(spark, path)
+
+
+def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text decoded from them."""
+    return byte_pairs.digests(table(spark, folder, "documents"), byte_pairs.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
