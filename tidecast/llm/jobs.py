@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.llm import byte_pairs, host_rules, jaccard, token_files, winnowing
+from tidecast.llm import archives, byte_pairs, hidden_markov, host_rules, jaccard, main_text, secret_scan, token_files, winnowing
 from tidecast.session import new_location
 
 #: The id that closes a document in token files.
@@ -59,3 +59,40 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
 def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     return byte_pairs.digests(table(spark, folder, "documents"), byte_pairs.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of the secrets in every document: those of known form, and all."""
+    found = secret_scan.find_secrets(table(spark, folder, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long")
+    listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])))
+    known = F.filter("secrets", lambda x: x["kind"] != "random")
+    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in secret_scan.FORMS],
+                        F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def archive_records(spark: SparkSession, legacy: str, key_header: str) -> DataFrame:
+    """Convert the ARC files under ``legacy`` to WARC files, and list the records read back from those.
+
+    ``key_header`` names the HTTP header with a page's id.
+    """
+    path = new_location(spark, "warc")
+    archives.convert(archives.read_arc(spark, legacy, key_header), path)
+    page = F.regexp_extract("head", rf"(?im)^{key_header}:\s*(-?\d+)\s*$", 1)
+    records = archives.read_warc(spark, path).withColumn("page_id", F.when(page != "", page.cast("bigint")))
+    first = records.where("record_type != 'revisit'").groupBy("record_id").agg(F.min("page_id").alias("first_id"))
+    return records.alias("r").join(first.alias("f"), F.col("r.refers_to") == F.col("f.record_id"), "left").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", F.col("first_id").alias("refers_to"), "url")
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model trained on six of seven documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    found = hidden_markov.score(table(spark, folder, "documents").select("doc_id", "text"), F.coalesce(~held_out, F.lit(True)))
+    return found.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    found = main_text.extract(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
