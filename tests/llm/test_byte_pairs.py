@@ -8,6 +8,7 @@ import random
 import pytest
 
 from tidecast.llm import byte_pairs
+from tidecast.llm.pieces import PATTERN
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +23,7 @@ def test_ids_and_decoded_texts(spark, ranks, odd_texts):
     import tiktoken
 
     table = {base64.b64decode(a): int(b) for a, b in (line.split() for line in ranks.splitlines())}
-    plain = tiktoken.Encoding("plain", pat_str=byte_pairs.PATTERN.pattern, mergeable_ranks=table, special_tokens={})
+    plain = tiktoken.Encoding("plain", pat_str=PATTERN.pattern, mergeable_ranks=table, special_tokens={})
     rng = random.Random(6)
     signs = ["a", "th", "é", " ", " ", "\n", "'s", "...", "7", "　", "\x85", "\x1c", "日", "<|endoftext|>"]
     texts = [x if x is None else x.replace("w" * 5000, "w" * 300) for x in odd_texts] + ["".join(rng.choice(signs) for _ in range(40)) for _ in range(500)]

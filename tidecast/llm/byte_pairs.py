@@ -16,18 +16,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.llm.pieces import Pieces, slices
 from tidecast.session import ship_package
 
-#: How texts are cut into words before merging: contractions, letters, digits, other signs, white space.
-PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Words a query takes at once, and words a worker keeps between batches.
 QUERY_WORDS = 20_000
-KEPT_WORDS = 600_000
+KEPT_WORDS = 500_000
 
 MERGE = """
 WITH RECURSIVE state(word, tokens, done) AS (
@@ -81,7 +78,7 @@ class Codec:
         self.db.unregister("incoming")
 
     def encode(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word, a word being what PATTERN matches."""
+        """Ids of each word, words being cut as Pieces.words does."""
         out = []
         for i in range(0, len(words), QUERY_WORDS):
             some = [word.encode() for word in words[i : i + QUERY_WORDS]]
@@ -107,8 +104,7 @@ class Codec:
         out = []
         for part in slices(texts):
             pieces = Pieces(part)
-            # Most pieces are a word of letters; only the others need the pattern.
-            words = [[x] if x[x[:1] == " " :].isalpha() else PATTERN.findall(x) for x in pieces.strings]
+            words = pieces.words()
             if len(self.kept) > KEPT_WORDS:
                 self.kept.clear()
             new = list({word: None for found in words for word in found if word not in self.kept})

@@ -12,10 +12,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 
+#: How byte-level vocabularies cut texts into words: contractions, letters, digits, other signs, white space.
+PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: A space that no visible character follows does not start a word; texts with one stay whole.
 LOOSE_SPACE = " ([\\s\\x0b\\x1c-\\x1f\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]|$)"
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 
 class Pieces:
@@ -39,6 +42,10 @@ class Pieces:
         self.codes = np.concatenate([codes, alone])
         self.bounds = np.concatenate([bounds, bounds[-1] + 1 + np.arange(len(alone))])
 
+    def words(self) -> list[list[str]]:
+        """The words of each string. Most strings are one word of letters; only the others need the pattern."""
+        return [[x] if x[x[:1] == " " :].isalpha() else PATTERN.findall(x) for x in self.strings]
+
     def join(self, values: list[bytes]) -> list[bytes]:
         """For each text, the values of its pieces in a row."""
         parts = np.array([*values, b""], dtype=object)[self.codes].tolist()

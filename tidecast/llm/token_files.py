@@ -26,12 +26,12 @@ MAGIC = b"TCTOKENS"
 HEADER = struct.Struct("<8sqqqqqq")  # magic, ids, bytes an id, documents without doc_id, least doc_id, bytes of both lists
 LIST_HEADER = struct.Struct("<qqq")  # numbers, low bits, bytes of the low part
 #: A shard closes at about this many bytes of ids; a file holds few shards, so that one fits a task.
-SHARD_BYTES = 8 << 20
-SHARDS_PER_FILE = 4
+SHARD_BYTES = 4 << 20
+SHARDS_PER_FILE = 2
 #: One remembered place in the high part for so many numbers.
 SELECT_STEP = 64
-#: Encoded pieces a worker keeps between batches.
-KEPT_PIECES = 600_000
+#: Encoded words a worker keeps between batches.
+KEPT_WORDS = 400_000
 
 
 class EliasFano:
@@ -94,15 +94,21 @@ def encode(texts: pa.Array, definition: str, width: int) -> list[bytes]:
     kind, out = f"<u{width}", []
     for part in slices(texts):
         pieces = Pieces(part)
-        if len(kept) > KEPT_PIECES:
+        words = pieces.words()
+        if len(kept) > KEPT_WORDS:
             kept.clear()
-        new = [x for x in dict.fromkeys(pieces.strings) if x not in kept]
-        found = {}
-        for i in range(0, len(new), 10_000):
-            some = new[i : i + 10_000]
-            for text, known in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                (kept if len(text) < 64 else found)[text] = np.array(known.ids, dtype=kind).tobytes()
-        out += pieces.join([kept[x] if x in kept else found[x] for x in pieces.strings])
+        other = []
+        for word in {word: None for found in words for word in found if word not in kept}:
+            if word.isascii() and word[word[0] == " " :].isalpha():
+                # The merges alone; the byte-level alphabet writes a space as this letter.
+                kept[word] = np.array([x.id for x in tokenizer.model.tokenize(word.replace(" ", "\u0120"))], dtype=kind).tobytes()
+            else:
+                other.append(word)
+        for i in range(0, len(other), 10_000):
+            some = other[i : i + 10_000]
+            for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                kept[word] = np.array(found.ids, dtype=kind).tobytes()
+        out += pieces.join([kept[found[0]] if len(found) == 1 else b"".join([kept[word] for word in found]) for found in words])
     return out
 
 
