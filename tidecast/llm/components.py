@@ -19,7 +19,7 @@ def components(edges: DataFrame) -> DataFrame:
     lost executor costs one round at most.
     """
     checkpoint_dir(edges.sparkSession)
-    pairs = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+    pairs = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
     before = None
     while True:
         pairs = _small(_large(pairs)).checkpoint()

@@ -149,8 +149,9 @@ def link_components(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     index = spark.read.parquet(stored)
 
     sets = index.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.first("kind").alias("kind"), F.first("entries").alias("entries"))
-    entries = sets.select("node", F.explode("entries").alias("entry"))
+        F.min("doc_id").alias("first_id"), F.first("kind").alias("kind"))
+    # Copies of a set repeat its entries; the partial minimum drops them before they move.
+    entries = index.select("node", F.explode("entries").alias("entry"))
     lists = entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     groups = components(entries.join(lists, "entry").where("node > low").select(F.col("node").alias("a"), F.col("low").alias("b")))
 
