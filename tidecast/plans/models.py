@@ -84,13 +84,15 @@ def _config(spark: SparkSession, root: str, experiment: str | None = None) -> di
     if row is None:
         return {"hidden": 16, "layers": 1, "context": 8, "dec_hidden": 16, "dec_layers": 1, "lr": 0.005,
                 "loss": "WMAPE", "seed": 0, "batch_size": 32, "window": MAX_WINDOW, "trial_id": None}
+    if row["loss_name"] not in ("WMAPE", "MSE"):
+        raise ValueError(f"trial {row['trial_id']} has an unknown loss: {row['loss_name']}")
     window = row["input_size"] if row["input_size"] and row["input_size"] > 0 else MAX_WINDOW
     return {
         "trial_id": row["trial_id"], "experiment": row["experiment"],
         "hidden": min(row["encoder_hidden_size"], MAX_HIDDEN), "layers": min(row["encoder_n_layers"], 2),
         "context": min(row["context_size"], MAX_CONTEXT), "dec_hidden": min(row["decoder_hidden_size"], MAX_HIDDEN),
         "dec_layers": min(row["decoder_layers"] or 1, 2), "lr": float(row["learning_rate"]),
-        "loss": row["loss_name"] if row["loss_name"] in ("WMAPE", "MSE") else "WMAPE",
+        "loss": row["loss_name"],
         "seed": int(row["random_seed"]), "batch_size": int(row["batch_size"]), "window": min(window, MAX_WINDOW),
     }
 
@@ -215,7 +217,10 @@ def _tune(spark: SparkSession, train: DataFrame, h: int, n_trials: int, seed: in
     states, _ = HZ.fit_trials(HZ.series_rows(rows, features), specs, HORIZON_ROUNDS, seed=seed,
                               max_samples=rows.count())
     fc = HZ.forecast(HZ.forecast_inputs(rows, features, MAX_WINDOW), specs, states, future_calendar(fit_part, h))
-    scored = fc.join(held, ["unique_id", "step"]).groupBy("trial_id").agg(wmape(F.col("y"), F.col("y_hat")).alias("val_loss"))
+    # A trial with any forecast that is no finite number has no score, so it cannot win.
+    broken = F.max(F.coalesce(F.isnan("y_hat") | (F.abs("y_hat") == float("inf")), F.lit(True)))
+    scored = fc.join(held, ["unique_id", "step"]).groupBy("trial_id").agg(
+        F.when(~broken, wmape(F.col("y"), F.col("y_hat"))).alias("val_loss"))
     table = spark.createDataFrame(
         [(t, c["hidden"], c["context"], c["dec_hidden"], c["window"], c["lr"]) for t, c in zip(specs, configs)],
         "trial_id bigint, encoder_hidden_size int, context_size int, decoder_hidden_size int, input_size int, learning_rate double",
