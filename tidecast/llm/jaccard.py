@@ -59,7 +59,8 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> list[np.ndarray]:
 
 def set_key(shingles: np.ndarray) -> int:
     """One 64-bit value for a whole set."""
-    return int(spans.mix(shingles.sum(dtype=np.uint64) + np.uint64(len(shingles)) * spans.BASE).view(np.int64))
+    size = np.array([len(shingles)], dtype=np.uint64)  # arrays wrap around without a warning
+    return int(spans.mix(shingles.sum(dtype=np.uint64, keepdims=True) + size * spans.BASE).view(np.int64)[0])
 
 
 def size_bounds(largest: int, percent: int = PERCENT) -> list[int]:
@@ -88,7 +89,7 @@ def index_entries(texts: pa.Array, size: int = SHINGLE, percent: int = PERCENT)
             count = segment_count(scheme, bounds, percent)
             sums = np.zeros(count, dtype=np.uint64)
             np.add.at(sums, (shingles % np.uint64(count)).astype(np.int64), spans.mix(shingles))
-            place = np.arange(count, dtype=np.uint64) * spans.GRAM_CODES[0] + np.uint64(scheme) * spans.GRAM_CODES[1]
+            place = np.arange(count, dtype=np.uint64) * spans.GRAM_CODES[0] + np.array([scheme], dtype=np.uint64) * spans.GRAM_CODES[1]
             parts.append(spans.mix(sums + place).view(np.int64))
         entries.append(np.concatenate(parts) if parts else np.empty(0, dtype=np.int64))
     return pa.StructArray.from_arrays([
