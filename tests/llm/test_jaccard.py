@@ -3,8 +3,10 @@
 import random
 import re
 
+import numpy as np
+
 from tidecast.llm.components import components
-from tidecast.llm.jaccard import keep_one_of_each, link_components
+from tidecast.llm.jaccard import keep_one_of_each, link_components, segment_count, segment_entries, size_bounds
 
 
 def plain(rows, percent=90):
@@ -70,3 +72,17 @@ def test_long_chains_and_hubs_connect(spark):
     edges = [(i, i + 1) for i in range(60)] + [(500, 500 + i) for i in range(1, 50)] + [(900, 900), (901, 902), (902, 901)]
     got = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(61)} | {500 + i: 500 for i in range(50)} | {901: 901, 902: 901}
+
+
+def test_linked_sets_share_an_index_entry():
+    rng = np.random.default_rng(5)
+    for percent in (80, 90):
+        bounds = size_bounds(400, percent)
+        for _ in range(3000):
+            union = rng.integers(0, 2**63, rng.integers(1, 300), dtype=np.uint64)
+            apart = rng.integers(0, len(union) * (100 - percent) // 100 + 1)
+            left = rng.integers(0, apart + 1)
+            a, b = union[left:], np.concatenate([union[:left], union[apart:]])
+            kind = np.searchsorted(bounds, min(len(a), len(b)), side="right") - 1
+            count = segment_count(kind, bounds, percent)
+            assert np.intersect1d(segment_entries(a, count, kind), segment_entries(b, count, kind)).size

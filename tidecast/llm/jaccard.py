@@ -9,7 +9,10 @@ or more; documents joined by links form a component.
    differences, so linked sets share a whole segment. A list of the index holds the
    sets with one content at one segment position; the lists of other positions and
    sizes are skipped as blocks. A passage that many documents share meets other words
-   in their segments, so it makes no long lists.
+   in their segments, so it makes no long lists. A segment with one shingle or none
+   says too little, so its list also asks for the next segment, give or take a shingle.
+   That loses no link: of linked sets' equal segments, one at least is followed by a
+   segment with one difference or none, else there were more differences than allowed.
 3. Sets that lists connect form groups, which are small unless the texts really are
    copies. Large groups are dealt into slots, and every two slots meet in one task.
 4. A task keeps, for the set at hand, its overlap with every set of the group. It then
@@ -77,6 +80,22 @@ def segment_count(kind: int, bounds: list[int], percent: int = PERCENT) -> int:
     return (small + small * 100 // percent) * (100 - percent) // (100 + percent) + 1
 
 
+def segment_entries(shingles: np.ndarray, count: int, scheme: int) -> np.ndarray:
+    """Index entries of a set cut into ``count`` segments; sets with fewer differences than that share one."""
+    segment = (shingles % np.uint64(count)).astype(np.int64)
+    hashed = spans.mix(shingles)
+    sums = np.zeros(count, dtype=np.uint64)
+    np.add.at(sums, segment, hashed)
+    place = np.arange(count, dtype=np.uint64) * spans.GRAM_CODES[0] + np.array([scheme], dtype=np.uint64) * spans.GRAM_CODES[1]
+    whole = spans.mix(sums + place)
+    thin = (np.bincount(segment, minlength=count) <= 1) & (count > 1)
+    before = (segment - 1) % count
+    dropped = thin[before]
+    following = np.concatenate([np.roll(sums, -1)[thin], sums[segment[dropped]] - hashed[dropped]])
+    thin_part = np.concatenate([whole[thin], whole[before[dropped]]])
+    return np.concatenate([whole[~thin], spans.mix(thin_part + spans.mix(following + spans.GRAM_CODES[1]))]).view(np.int64)
+
+
 def index_entries(texts: pa.Array, size: int = SHINGLE, percent: int = PERCENT) -> pa.Array:
     """Struct of set size, set key, size class and index entries of each text."""
     sets = shingle_sets(texts, size)
@@ -86,11 +105,7 @@ def index_entries(texts: pa.Array, size: int = SHINGLE, percent: int = PERCENT)
     for shingles, kind in zip(sets, kinds.tolist()):
         parts = []
         for scheme in range(max(kind - 1, 0), kind + 1) if len(shingles) else ():
-            count = segment_count(scheme, bounds, percent)
-            sums = np.zeros(count, dtype=np.uint64)
-            np.add.at(sums, (shingles % np.uint64(count)).astype(np.int64), spans.mix(shingles))
-            place = np.arange(count, dtype=np.uint64) * spans.GRAM_CODES[0] + np.array([scheme], dtype=np.uint64) * spans.GRAM_CODES[1]
-            parts.append(spans.mix(sums + place).view(np.int64))
+            parts.append(segment_entries(shingles, segment_count(scheme, bounds, percent), scheme))
         entries.append(np.concatenate(parts) if parts else np.empty(0, dtype=np.int64))
     return pa.StructArray.from_arrays([
         pa.array([len(x) for x in sets], pa.int64()),
