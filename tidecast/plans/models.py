@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidecast.models import step as STEP
@@ -68,69 +68,70 @@ def save_model(spark: SparkSession, root: str, w: int = STEP_WINDOW, epochs: int
 
 # ---- the shared horizon forecaster -------------------------------------------------
 
-HORIZON_ROUNDS = 3
-MAX_HIDDEN = 16
-MAX_CONTEXT = 8
-MAX_WINDOW = 28
+#: Times that the shards' weights are averaged while a model trains.
+HORIZON_ROUNDS = 5
+#: Used where no trial is stored.
+DEFAULT_CONFIG = {"h": None, "hidden": 50, "layers": 1, "context": 10, "dec_hidden": 64, "dec_layers": 2, "lr": 0.005,
+                  "loss": "WMAPE", "seed": 0, "batch_size": 32, "window": 154, "steps": 1000}
 
 
 def _config(spark: SparkSession, root: str, experiment: str | None = None) -> dict:
-    """The best stored trial's configuration (one row), with sizes scaled down to the small defaults."""
+    """The best stored trial's configuration as it is stored. A ``window`` of None reads all history."""
     from tidecast.functions.metrics import loss_name
     from tidecast.operators.runs import best_trial_config
 
     trials = raw(spark, root, "trials")
     row = best_trial_config(trials, experiment).withColumn("loss_name", loss_name(F.col("loss"))).first()
     if row is None:
-        return {"hidden": 16, "layers": 1, "context": 8, "dec_hidden": 16, "dec_layers": 1, "lr": 0.005,
-                "loss": "WMAPE", "seed": 0, "batch_size": 32, "window": MAX_WINDOW, "trial_id": None}
+        return dict(DEFAULT_CONFIG)
     if row["loss_name"] not in ("WMAPE", "MSE"):
         raise ValueError(f"trial {row['trial_id']} has an unknown loss: {row['loss_name']}")
-    window = row["input_size"] if row["input_size"] and row["input_size"] > 0 else MAX_WINDOW
     return {
-        "trial_id": row["trial_id"], "experiment": row["experiment"],
-        "hidden": min(row["encoder_hidden_size"], MAX_HIDDEN), "layers": min(row["encoder_n_layers"], 2),
-        "context": min(row["context_size"], MAX_CONTEXT), "dec_hidden": min(row["decoder_hidden_size"], MAX_HIDDEN),
-        "dec_layers": min(row["decoder_layers"] or 1, 2), "lr": float(row["learning_rate"]),
-        "loss": row["loss_name"],
-        "seed": int(row["random_seed"]), "batch_size": int(row["batch_size"]), "window": min(window, MAX_WINDOW),
+        "h": row["h"], "hidden": row["encoder_hidden_size"], "layers": row["encoder_n_layers"],
+        "context": row["context_size"], "dec_hidden": row["decoder_hidden_size"],
+        "dec_layers": row["decoder_layers"] or DEFAULT_CONFIG["dec_layers"], "lr": float(row["learning_rate"]),
+        "loss": row["loss_name"], "seed": int(row["random_seed"]), "batch_size": int(row["batch_size"]),
+        "window": row["input_size"] if row["input_size"] and row["input_size"] > 0 else None,
+        "steps": int(row["max_steps"]),
     }
 
 
 def _spec(h: int, features, cfg: dict, loss: str | None = None):
     from tidecast.models import horizon as HZ
 
-    return HZ.make_spec(h, features, hidden=cfg["hidden"], layers=cfg.get("layers", 1), context=cfg["context"],
-                        dec_hidden=cfg["dec_hidden"], dec_layers=cfg.get("dec_layers", 1), loss=loss or cfg["loss"],
-                        lr=cfg["lr"], batch_size=cfg.get("batch_size", 32), seed=cfg.get("seed", 0),
-                        window=cfg["window"])
+    sizes = ("hidden", "layers", "context", "dec_hidden", "dec_layers", "lr", "batch_size", "seed", "window", "steps")
+    return HZ.make_spec(h, features, loss=loss or cfg["loss"], **{name: cfg[name] for name in sizes})
 
 
-def _horizon_inputs(spark: SparkSession, root: str, labelled=None):
+def _horizon_inputs(spark: SparkSession, root: str, labelled=None, h: int | None = None):
+    """Training rows, validation rows, horizon (that of the validation dates unless given) and its calendar."""
     from tidecast.operators.horizon import future_calendar, infer_horizon
     from tidecast.plans.common import labelled_panel, reused
 
     labelled = reused(labelled if labelled is not None else labelled_panel(spark, root))
     train = labelled.filter(F.col("split") == "train").select("unique_id", "ds", "y")
     valid = labelled.filter(F.col("split") == "valid").select("unique_id", "ds", "y")
-    h = int(infer_horizon(valid).first()["h"])
+    h = int(infer_horizon(valid).first()["h"]) if h is None else int(h)
     return train, valid, h, future_calendar(train, h, "D")
 
 
 def _fit_forecast(spark: SparkSession, root: str, features, cfg: dict, loss: str | None = None,
-                  rounds: int = HORIZON_ROUNDS, labelled=None, model_name: str = "horizon", inputs=None):
+                  rounds: int = HORIZON_ROUNDS, model_name: str = "horizon", inputs=None):
     """Fit the shared forecaster and forecast every series; ``inputs`` reuses ``_horizon_inputs``' result."""
     from tidecast.models import horizon as HZ
     from tidecast.operators import covariates as C
     from tidecast.operators import scaling as S
 
-    train, valid, h, calendar = inputs if inputs is not None else _horizon_inputs(spark, root, labelled)
+    train, valid, h, calendar = inputs if inputs is not None else _horizon_inputs(spark, root)
     if h < 1:
         raise ValueError("no validation dates: the horizon is empty")
     macro = raw(spark, root, "macro_series") if features.covariate else None
     symbols = raw(spark, root, "symbols") if features.static else None
     stats = S.fit_robust(train).checkpoint(eager=True)
     rows = HZ.channel_rows(train, stats, features, macro, symbols).checkpoint(eager=True)
+    if cfg["window"] is None:
+        longest = rows.groupBy("unique_id").count().agg(F.max("count")).first()[0]
+        cfg = dict(cfg, window=int(longest or 1))
     spec = _spec(h, features, cfg, loss)
     states, history = HZ.fit_trials(HZ.series_rows(rows, features), {0: spec}, rounds, seed=spec.seed,
                                     max_samples=rows.count())
@@ -143,8 +144,12 @@ def _fit_forecast(spark: SparkSession, root: str, features, cfg: dict, loss: str
         mu = rows.agg(F.avg("value")).scalar()
         sd = rows.agg(F.stddev_pop("value")).scalar()
         sd = F.when(sd > 0, sd).otherwise(F.lit(1.0))
-        future = future.select("unique_id", "step", ((F.col("value") - mu) / sd).alias("value"))
-    inputs = HZ.forecast_inputs(rows, features, MAX_WINDOW, future)
+        # A day whose value is not known yet takes the last one that is.
+        last = rows.where("value is not null").groupBy("unique_id").agg(F.max_by("value", "ds").alias("last"))
+        so_far = Window.partitionBy("unique_id").orderBy("step")
+        known = F.coalesce(F.last("value", ignorenulls=True).over(so_far), F.col("last"))
+        future = future.join(last, "unique_id", "left").select("unique_id", "step", ((known - mu) / sd).alias("value"))
+    inputs = HZ.forecast_inputs(rows, features, spec.window, future)
     fc = HZ.forecast(inputs, {0: spec}, states, calendar)
     return fc.drop("trial_id"), history[0], path, valid, h
 
@@ -190,13 +195,16 @@ def train_from_config(spark: SparkSession, root: str, experiment: str | None = N
     from tidecast.plans.common import CUTOFF, END
 
     labelled = split_by_date(panel(spark, root), "1900-01-01", CUTOFF, END)
-    _, history, path, _, _ = _fit_forecast(spark, root, Features(), _config(spark, root, experiment),
-                                           labelled=labelled, model_name="from-config")
+    cfg = _config(spark, root, experiment)
+    train, valid, h, calendar = _horizon_inputs(spark, root, labelled, cfg["h"])
+    _, history, path, _, _ = _fit_forecast(spark, root, Features(), cfg, model_name="from-config",
+                                           inputs=(train, valid, h, calendar))
     return spark.createDataFrame([(int(r), float(l), path) for r, l in history],
                                  "round int, train_loss double, model_path string")
 
 
-def _tune(spark: SparkSession, train: DataFrame, h: int, n_trials: int, seed: int, val_size: int = 30):
+def _tune(spark: SparkSession, train: DataFrame, h: int, n_trials: int, seed: int, val_size: int = 30,
+          space: dict | None = None):
     """Random search: fit every sampled config on train minus each series' last ``val_size`` rows, score on them."""
     from tidecast.functions.metrics import wmape
     from tidecast.models import horizon as HZ
@@ -210,32 +218,37 @@ def _tune(spark: SparkSession, train: DataFrame, h: int, n_trials: int, seed: in
     fit_part = tail.filter(F.col("split") == "train").select("unique_id", "ds", "y")
     held = tail.filter(F.col("split") == "val").select(
         "unique_id", F.row_number().over(by_series()).cast("int").alias("step"), "y")
-    configs = HZ.sample_configs(n_trials, seed)
+    configs = HZ.sample_configs(n_trials, seed, space or HZ.SEARCH_SPACE)
     specs = {i + 1: _spec(h, features, dict(c, loss="WMAPE", seed=seed)) for i, c in enumerate(configs)}
     stats = S.fit_robust(fit_part)
     rows = HZ.channel_rows(fit_part, stats, features).checkpoint(eager=True)
     states, _ = HZ.fit_trials(HZ.series_rows(rows, features), specs, HORIZON_ROUNDS, seed=seed,
                               max_samples=rows.count())
-    fc = HZ.forecast(HZ.forecast_inputs(rows, features, MAX_WINDOW), specs, states, future_calendar(fit_part, h))
+    fc = HZ.forecast(HZ.forecast_inputs(rows, features, max(c["window"] for c in configs)), specs, states, future_calendar(fit_part, h))
     # A trial with any forecast that is no finite number has no score, so it cannot win.
     broken = F.max(F.coalesce(F.isnan("y_hat") | (F.abs("y_hat") == float("inf")), F.lit(True)))
     scored = fc.join(held, ["unique_id", "step"]).groupBy("trial_id").agg(
         F.when(~broken, wmape(F.col("y"), F.col("y_hat"))).alias("val_loss"))
     table = spark.createDataFrame(
-        [(t, c["hidden"], c["context"], c["dec_hidden"], c["window"], c["lr"]) for t, c in zip(specs, configs)],
-        "trial_id bigint, encoder_hidden_size int, context_size int, decoder_hidden_size int, input_size int, learning_rate double",
+        [(t, c["hidden"], c["layers"], c["context"], c["dec_hidden"], c["dec_layers"], c["window"], c["lr"],
+          c["steps"], c["batch_size"]) for t, c in zip(specs, configs)],
+        "trial_id bigint, encoder_hidden_size int, encoder_n_layers int, context_size int, decoder_hidden_size int, "
+        "decoder_layers int, input_size int, learning_rate double, max_steps int, batch_size int",
     ).join(scored, "trial_id", "left")
     best = table.orderBy(F.col("val_loss").asc_nulls_last(), "trial_id").first()
     cfg = dict(configs[int(best["trial_id"]) - 1], loss="WMAPE", seed=seed)
     return table, cfg
 
 
-def lstm_tune(spark: SparkSession, root: str, n_trials: int = 3, seed: int = 13) -> DataFrame:
-    """Sampled configurations scored on each series' held-out training tail; the best is refit and saved."""
+def lstm_tune(spark: SparkSession, root: str, n_trials: int = 3, seed: int = 13, space: dict | None = None) -> DataFrame:
+    """Sampled configurations scored on each series' held-out training tail; the best is refit and saved.
+
+    ``space`` names the values to sample from, as ``horizon.SEARCH_SPACE`` does.
+    """
     from tidecast.models.horizon import Features
 
     inputs = _horizon_inputs(spark, root)
-    table, cfg = _tune(spark, inputs[0], inputs[2], n_trials, seed)
+    table, cfg = _tune(spark, inputs[0], inputs[2], n_trials, seed, space=space)
     _, _, path, _, _ = _fit_forecast(spark, root, Features(), cfg, model_name="tuned", inputs=inputs)
     best = table.orderBy(F.col("val_loss").asc_nulls_last(), "trial_id").limit(1).select(
         "trial_id", F.lit(True).alias("_best"))
