@@ -53,9 +53,9 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> list[np.ndarray]:
         sets = [np.unique(grams[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
         for n in range(1, size):
             grams, at = spans.grams(words, owner, n)
-            for gram, text in zip(grams, owner[at]):
-                if counts[text] == n:
-                    sets[text] = np.array([gram + np.uint64(n)], dtype=np.uint64)
+            short = counts[owner[at]] == n
+            for gram, text in zip(grams[short], owner[at][short]):
+                sets[text] = np.array([gram + np.uint64(n)], dtype=np.uint64)
         found += sets
     return found
 
