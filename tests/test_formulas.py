@@ -192,3 +192,27 @@ def test_align_predictions_by_position(spark):
                                "run_id bigint, model string, unique_id string, ds date, step int, y_hat double")
     got = sorted((r["step"], r["test_ds"]) for r in evaluation.align_predictions(fc, p).collect())
     assert got == [(1, D(2024, 1, 2)), (2, D(2024, 1, 5)), (3, D(2024, 1, 6)), (4, None)]
+
+
+def test_align_predictions_of_several_runs_on_one_series(spark):
+    p = panel_of(spark, {"A": [1, 2, 3, 4, 5, 6], "B": [10, 20]})
+    rows = [(1, "m", "A", D(2024, 1, 3), 1, 0.1), (1, "m", "A", D(2024, 1, 4), 2, 0.2), (2, "m", "A", D(2024, 1, 5), 1, 0.3),
+            (2, "m", "A", D(2024, 1, 7), 3, 0.4), (3, "m", "A", D(2024, 1, 3), 1, 0.5), (3, "m", "A", D(2024, 1, 3), 1, 0.5),
+            (3, "m", "B", D(2023, 12, 1), 1, 0.6), (3, "m", "C", D(2024, 1, 1), 1, 0.7)]
+    fc = spark.createDataFrame(rows, "run_id bigint, model string, unique_id string, ds date, step int, y_hat double")
+    got = sorted((r["y_hat"], r["y"]) for r in evaluation.align_predictions(fc, p).collect())
+    assert got == [(0.1, 3.0), (0.2, 4.0), (0.3, 5.0), (0.4, None), (0.5, 3.0), (0.6, 10.0), (0.7, None)]
+
+
+def test_compare_models_ranks_ties_by_run_and_unscored_runs_last(spark):
+    rows = [(3, "b", 10.0, 11.0), (1, "a", None, 5.0), (2, "b", 20.0, 22.0), (4, "c", 10.0, 10.0)]
+    scored = spark.createDataFrame([(run, model, "A", y, y_hat) for run, model, y, y_hat in rows],
+                                   "run_id bigint, model string, unique_id string, y double, y_hat double")
+    got = sorted((r["rank"], r["run_id"], r["wmape"]) for r in evaluation.compare_models(scored).collect())
+    assert got == [(1, 4, 0.0), (2, 2, 0.1), (3, 3, 0.1), (4, 1, None)]
+
+
+def test_window_ends_are_the_keys_of_the_windows(spark):
+    p = panel_of(spark, {"A": range(9), "B": range(4), "C": range(3)})
+    ends = windows.window_ends(p, 3).select("unique_id", "ds").collect()
+    assert sorted(ends) == sorted(windows.sliding_windows(p, 3).select("unique_id", "ds").collect())

@@ -52,3 +52,13 @@ def test_global_statistics_never_pair_every_row(spark, data_dir, job):
     # One-row statistics enter as scalar subqueries, never as a join that pairs rows without keys.
     plan = plan_of(job(spark, f"{data_dir}/sf0.001"))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("job", [FE.minmax_target, FE.split_random, FE.assign_batches])
+def test_jobs_that_need_no_window_values_build_none(spark, data_dir, job):
+    assert "collect_list" not in job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().toString()
+
+
+def test_predictions_meet_their_test_rows_by_number(spark, data_dir):
+    joins = [line for line in plan_of(EV.align_predictions(spark, f"{data_dir}/sf0.001")).splitlines() if "Join" in line]
+    assert joins and not any(" > " in line or " < " in line for line in joins)

@@ -74,7 +74,20 @@ def test_stream_with_late_files_and_restart(spark, raw, tmp_path):
     glob = str(src / "part*")
     ingest.start_panel_stream(spark, glob, fetch_log, target, ckpt).awaitTermination()
     ingest.start_panel_stream(spark, glob, fetch_log, target, ckpt).awaitTermination()
-    assert _rows(ingest.read_streamed_panel(spark, target)) == _rows(Q.build_panel(quotes, fetch_log))
+    expected = _rows(Q.build_panel(quotes, fetch_log))
+    assert _rows(ingest.read_streamed_panel(spark, target)) == expected
+    assert not (tmp_path / "ckpt" / "state").exists()  # nothing is kept between batches
+    ingest.merge_segments(spark, target)
+    assert ingest.live_segments(spark, target).count() == 1
+    assert _rows(ingest.read_streamed_panel(spark, target)) == expected
+    # A file that arrives later restates a day of the merged segment.
+    late = quotes.filter("close > 0").orderBy("fetch_id", "trade_date").limit(1).withColumn("close", F.lit(12345.0))
+    newest = fetch_log.orderBy(F.desc("requested_at"), F.desc("fetch_id")).first()["fetch_id"]
+    late = late.withColumn("fetch_id", F.lit(newest))
+    late.coalesce(1).write.parquet(str(src / "part3"))
+    ingest.start_panel_stream(spark, glob, fetch_log, target, ckpt).awaitTermination()
+    assert ingest.live_segments(spark, target).count() == 2
+    assert 12345.0 in [r[2] for r in _rows(ingest.read_streamed_panel(spark, target))]
 
 
 def test_fetcher_rejects_failures_and_empty_downloads(spark):
@@ -92,12 +105,35 @@ def test_fetcher_rejects_failures_and_empty_downloads(spark):
     assert sorted(r["symbol"] for r in vendor.rejected_symbols(fetched).collect()) == ["BAD", "EMPTY"]
 
 
-def test_groups_grow_so_one_call_makes_a_bounded_number_of_commits(spark, raw, tmp_path):
+def test_a_failed_group_is_all_that_a_restart_redoes(spark, raw, tmp_path, monkeypatch):
     quotes, fetch_log = raw
-    target = str(tmp_path / "bounded")
+    target = str(tmp_path / "failing")
     n_jobs = fetch_log.select("job_id").distinct().count()
-    assert restart.load_by_job(quotes, fetch_log, target, 1, max_groups=3) == min(3, n_jobs)
-    assert restart.load_by_job(quotes, fetch_log, target, 1, max_groups=3) == 0
-    commits = restart.committed_jobs(spark, target)
-    assert commits.count() == n_jobs and commits.select("attempt").distinct().count() == min(3, n_jobs)
+    size = -(-n_jobs // 4)
+    commit, calls = restart.commit_jobs, []
+
+    def failing(*args):
+        calls.append(1)
+        if len(calls) == 3:
+            raise OSError("made-up disk failure")
+        commit(*args)
+
+    monkeypatch.setattr(restart, "commit_jobs", failing)
+    with pytest.raises(OSError):
+        restart.load_by_job(quotes, fetch_log, target, size)
+    first = _rows(restart.committed_jobs(spark, target))
+    assert len(first) == 2 * size
+    assert restart.load_by_job(quotes, fetch_log, target, size) == -(-(n_jobs - 2 * size) // size)
+    commits = _rows(restart.committed_jobs(spark, target))
+    assert set(first) <= set(commits) and len(commits) == n_jobs
     assert _rows(restart.read_loaded_panel(spark, target)) == _rows(Q.build_panel(quotes, fetch_log))
+
+
+def test_empty_series_keys_survive_the_store(spark, tmp_path):
+    rows = spark.createDataFrame([("", dt.date(2024, 1, 1), 1.0, 1, dt.datetime(2024, 1, 2)),
+                                  ("A", dt.date(2024, 1, 1), 2.0, 1, dt.datetime(2024, 1, 2))],
+                                 "unique_id string, ds date, y double, fetch_id long, requested_at timestamp_ntz")
+    path = str(tmp_path / "keys")
+    for _ in range(2):
+        store.append_skip_existing(rows, path)
+    assert [r[0] for r in _rows(store.scan(spark, path))] == ["", "A"]

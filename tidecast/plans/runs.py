@@ -12,6 +12,7 @@ from tidecast.operators import evaluation as E
 from tidecast.operators import runs as R
 from tidecast.plans.common import panel, raw
 from tidecast.session import new_location, ship_package
+from tidecast.sources.store import append_partitioned
 
 
 def mean_batch_loss(spark: SparkSession, root: str) -> DataFrame:
@@ -45,7 +46,7 @@ def save_run_results(spark: SparkSession, root: str) -> DataFrame:
     """Per-epoch train and val losses as metric rows, appended to a results table by run."""
     metrics = R.epoch_metrics(raw(spark, root, "batch_losses"))
     path = new_location(spark, "run-metrics")
-    metrics.write.mode("append").partitionBy("run_id").parquet(path)
+    append_partitioned(metrics, path, ["run_id"])
     stored = spark.read.schema("metric string, step int, value double, run_id bigint").parquet(path)
     return stored.select("run_id", "metric", "step", "value")
 
