@@ -22,13 +22,16 @@ or more; documents joined by links form a component.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.llm import spans
 from tidecast.llm.components import components
+from tidecast.llm.pieces import slices
 from tidecast.session import new_location, ship_package
 
 SHINGLE = 3
@@ -96,22 +99,46 @@ def segment_entries(shingles: np.ndarray, count: int, scheme: int) -> np.ndarray
     return np.concatenate([whole[~thin], spans.mix(thin_part + spans.mix(following + spans.GRAM_CODES[1]))]).view(np.int64)
 
 
-def index_entries(texts: pa.Array, size: int = SHINGLE, percent: int = PERCENT) -> pa.Array:
-    """Struct of set size, set key, size class and index entries of each text."""
-    sets = shingle_sets(texts, size)
-    bounds = size_bounds(max(map(len, sets), default=1), percent)
-    kinds = np.searchsorted(bounds, [len(x) for x in sets], side="right") - 1
-    entries = []
-    for shingles, kind in zip(sets, kinds.tolist()):
-        parts = []
-        for scheme in range(max(kind - 1, 0), kind + 1) if len(shingles) else ():
-            parts.append(segment_entries(shingles, segment_count(scheme, bounds, percent), scheme))
-        entries.append(np.concatenate(parts) if parts else np.empty(0, dtype=np.int64))
-    return pa.StructArray.from_arrays([
-        pa.array([len(x) for x in sets], pa.int64()),
-        pa.array([set_key(x) if len(x) else None for x in sets], pa.int64()),
-        pa.array(kinds, pa.int32()), pa.array(entries, pa.list_(pa.int64())),
-    ], names=["n_shingles", "node", "kind", "entries"])
+def set_rows(texts: pa.Array, size: int = SHINGLE, percent: int = PERCENT) -> pa.Array:
+    """Struct of set size, set key and size class of each text."""
+    sizes, nodes, kinds = [], [], []
+    for part in slices(texts):
+        sets = shingle_sets(part, size)
+        bounds = size_bounds(max(map(len, sets), default=1), percent)
+        sizes += [len(x) for x in sets]
+        nodes += [set_key(x) if len(x) else None for x in sets]
+        kinds += (np.searchsorted(bounds, [len(x) for x in sets], side="right") - 1).tolist()
+    return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(kinds, pa.int32())],
+                                      names=["n_shingles", "node", "kind"])
+
+
+def index_rows(texts: pa.Array, size: int = SHINGLE, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
+    """Entries of the index and the keys of the sets that hold them.
+
+    Of sets of these texts that share an entry only the first keeps it. Each other one
+    gets an entry of its own, which it shares with those first ones. So an entry has one
+    row at most from every call, however many near copies there are, and connects as before.
+    """
+    sets = {set_key(x): x for x in shingle_sets(texts, size) if len(x)}
+    if not sets:
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    nodes = np.array(list(sets), dtype=np.int64)
+    bounds = size_bounds(max(map(len, sets.values())), percent)
+    entries, counts = [], []
+    for shingles in sets.values():
+        kind = int(np.searchsorted(bounds, len(shingles), side="right")) - 1
+        parts = [segment_entries(shingles, segment_count(scheme, bounds, percent), scheme) for scheme in range(max(kind - 1, 0), kind + 1)]
+        counts.append(sum(map(len, parts)))
+        entries += parts
+    holder = np.repeat(np.arange(len(nodes)), counts)
+    entries, first, place = np.unique(np.concatenate(entries), return_index=True, return_inverse=True)
+    first = holder[first]
+    other = holder != first[place]
+    pairs = np.unique(holder[other] * len(nodes) + first[place[other]])
+    late, early = pairs // len(nodes), pairs % len(nodes)
+    own = spans.mix(nodes.view(np.uint64)).view(np.int64)
+    again = np.unique(late)
+    return np.concatenate([entries, own[again], own[late]]), np.concatenate([nodes[first], nodes[again], nodes[early]])
 
 
 def linked(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
@@ -157,19 +184,23 @@ def link_components(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     """
     spark = docs.sparkSession
     ship_package(spark)
-    describe = F.arrow_udf(lambda texts: index_entries(texts, size, percent),
-                           "struct<n_shingles:bigint,node:bigint,kind:int,entries:array<bigint>>")
+    describe = F.arrow_udf(lambda texts: set_rows(texts, size, percent), "struct<n_shingles:bigint,node:bigint,kind:int>")
     # Read several times below, and far smaller than the texts.
-    stored = new_location(spark, "shingle-index")
+    stored = new_location(spark, "shingle-sets")
     docs.select("doc_id", describe("text").alias("x")).select("doc_id", "x.*").write.parquet(stored)
     index = spark.read.parquet(stored)
-
     sets = index.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.first("kind").alias("kind"))
-    # Copies of a set repeat its entries; the partial minimum drops them before they move.
-    entries = index.select("node", F.explode("entries").alias("entry"))
-    lists = entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    groups = components(entries.join(lists, "entry").where("node > low").select(F.col("node").alias("a"), F.col("low").alias("b")))
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"]):
+                entry, node = index_rows(part, size, percent)
+                yield pa.record_batch({"entry": entry, "node": node})
+
+    lists = docs.select("text").mapInArrow(entries, "entry long, node long")
+    connected = lists.withColumn("low", F.min("node").over(Window.partitionBy("entry"))).where("node > low")
+    groups = components(connected.select(F.col("node").alias("a"), F.col("low").alias("b")))
 
     members = sets.select("node", "first_id", "kind").join(groups, "node").withColumn(
         "scheme", F.explode(F.array("kind", F.col("kind") - 1)))

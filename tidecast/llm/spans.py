@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are hashed in blocks of about this many bytes; one longer text is a block of its own.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 _GENERATOR = np.random.Generator(np.random.PCG64(20_240_517))
 #: One random odd 64-bit value per byte value.
