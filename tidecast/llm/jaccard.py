@@ -13,8 +13,8 @@ or more; documents joined by links form a component.
    says too little, so its list also asks for the next segment, give or take a shingle.
    That loses no link: of linked sets' equal segments, one at least is followed by a
    segment with one difference or none, else there were more differences than allowed.
-3. Sets that lists connect form groups, which are small unless the texts really are
-   copies. Large groups are dealt into slots, and every two slots meet in one task.
+3. Sets that lists of one size class connect form groups, which are small unless the
+   texts really are copies. Large groups are dealt into slots, and every two slots meet in one task.
 4. A task keeps, for the set at hand, its overlap with every set of the group. It then
    moves on to the most similar set left and derives that set's overlaps from them:
    only shingles that one of the two has are looked up.
@@ -112,33 +112,33 @@ def set_rows(texts: pa.Array, size: int = SHINGLE, percent: int = PERCENT) -> pa
                                       names=["n_shingles", "node", "kind"])
 
 
-def index_rows(texts: pa.Array, size: int = SHINGLE, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
-    """Entries of the index and the keys of the sets that hold them.
+def index_rows(texts: pa.Array, size: int = SHINGLE, percent: int = PERCENT) -> pa.RecordBatch:
+    """(entry, node, scheme): entries of the index, the keys of the sets that hold them and the size class they stand for.
 
     Of sets of these texts that share an entry only the first keeps it. Each other one
     gets an entry of its own, which it shares with those first ones. So an entry has one
     row at most from every call, however many near copies there are, and connects as before.
     """
     sets = {set_key(x): x for x in shingle_sets(texts, size) if len(x)}
-    if not sets:
-        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-    nodes = np.array(list(sets), dtype=np.int64)
-    bounds = size_bounds(max(map(len, sets.values())), percent)
-    entries, counts = [], []
-    for shingles in sets.values():
+    bounds = size_bounds(max(map(len, sets.values()), default=1), percent)
+    entries, nodes, schemes = [np.empty(0, dtype=np.int64)], [0], [0]
+    for node, shingles in sets.items():
         kind = int(np.searchsorted(bounds, len(shingles), side="right")) - 1
-        parts = [segment_entries(shingles, segment_count(scheme, bounds, percent), scheme) for scheme in range(max(kind - 1, 0), kind + 1)]
-        counts.append(sum(map(len, parts)))
-        entries += parts
-    holder = np.repeat(np.arange(len(nodes)), counts)
+        for scheme in range(max(kind - 1, 0), kind + 1):
+            entries.append(segment_entries(shingles, segment_count(scheme, bounds, percent), scheme))
+            nodes.append(node)
+            schemes.append(scheme)
+    nodes, schemes = np.array(nodes, dtype=np.int64), np.array(schemes, dtype=np.int32)
+    holder = np.repeat(np.arange(len(nodes)), [len(x) for x in entries])
     entries, first, place = np.unique(np.concatenate(entries), return_index=True, return_inverse=True)
     first = holder[first]
     other = holder != first[place]
     pairs = np.unique(holder[other] * len(nodes) + first[place[other]])
     late, early = pairs // len(nodes), pairs % len(nodes)
-    own = spans.mix(nodes.view(np.uint64)).view(np.int64)
+    own = spans.mix(nodes.view(np.uint64) + schemes.astype(np.uint64) * spans.GRAM_CODES[2]).view(np.int64)
     again = np.unique(late)
-    return np.concatenate([entries, own[again], own[late]]), np.concatenate([nodes[first], nodes[again], nodes[early]])
+    holder = np.concatenate([first, again, early])
+    return pa.record_batch({"entry": np.concatenate([entries, own[again], own[late]]), "node": nodes[holder], "scheme": schemes[holder]})
 
 
 def linked(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
@@ -195,23 +195,23 @@ def link_components(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
-                entry, node = index_rows(part, size, percent)
-                yield pa.record_batch({"entry": entry, "node": node})
+                yield index_rows(part, size, percent)
 
-    lists = docs.select("text").mapInArrow(entries, "entry long, node long")
+    lists = docs.select("text").mapInArrow(entries, "entry long, node long, scheme int")
     connected = lists.withColumn("low", F.min("node").over(Window.partitionBy("entry"))).where("node > low")
-    groups = components(connected.select(F.col("node").alias("a"), F.col("low").alias("b")))
+    # A set takes part once for each of its size classes, so that groups do not grow from class to class.
+    groups = components(connected.select(F.xxhash64("node", "scheme").alias("a"), F.xxhash64("low", "scheme").alias("b")))
 
-    members = sets.select("node", "first_id", "kind").join(groups, "node").withColumn(
-        "scheme", F.explode(F.array("kind", F.col("kind") - 1)))
-    slots = members.groupBy("root", "scheme").agg(F.count("*").alias("n")).where("n > 1").withColumn(
+    classes = sets.select("node", "first_id", F.explode(F.array("kind", F.col("kind") - 1)).alias("scheme"))
+    members = classes.withColumn("member", F.xxhash64("node", "scheme")).join(groups.withColumnRenamed("node", "member"), "member")
+    slots = members.groupBy("root").agg(F.count("*").alias("n")).where("n > 1").withColumn(
         "slots", F.when(F.col("n") <= group_sets, 1).otherwise(F.ceil(2 * F.col("n") / group_sets)).cast("int"))
     slot = F.pmod(F.xxhash64("node"), F.col("slots")).cast("int")
     others = F.when(F.col("slots") == 1, F.array(F.lit(0))).otherwise(
         F.array_remove(F.sequence(F.lit(0), F.col("slots") - 1), F.col("slot")))
-    dealt = members.join(slots, ["root", "scheme"]).withColumn("slot", slot).withColumn("other", F.explode(others)).select(
-        "first_id", "node", "root", "scheme", F.least("slot", "other").alias("i"), F.greatest("slot", "other").alias("j"))
-    wanted = dealt.groupBy("first_id").agg(F.collect_set(F.struct("node", "root", "scheme", "i", "j")).alias("places"))
+    dealt = members.join(slots, "root").withColumn("slot", slot).withColumn("other", F.explode(others)).select(
+        "first_id", "node", "root", F.least("slot", "other").alias("i"), F.greatest("slot", "other").alias("j"))
+    wanted = dealt.groupBy("first_id").agg(F.collect_set(F.struct("node", "root", "i", "j")).alias("places"))
     texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id"))).select(
         "text", F.explode("places").alias("place")).select("text", "place.*")
 
@@ -225,7 +225,7 @@ def link_components(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         pairs = [(nodes[i], nodes[r]) for i, r in enumerate(roots.tolist()) if i != r]
         return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
 
-    links = components(texts.groupBy("root", "scheme", "i", "j").applyInArrow(compare, "a long, b long"))
+    links = components(texts.groupBy("root", "i", "j").applyInArrow(compare, "a long, b long"))
     joined = sets.select("node", "first_id").join(links, "node", "left").select(
         "node", "first_id", F.coalesce("root", "node").alias("root"))
     named = joined.join(joined.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").select("node", "component_id")
