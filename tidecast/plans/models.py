@@ -128,6 +128,10 @@ def _fit_forecast(spark: SparkSession, root: str, features, cfg: dict, loss: str
     macro = raw(spark, root, "macro_series") if features.covariate else None
     symbols = raw(spark, root, "symbols") if features.static else None
     stats = S.fit_robust(train).checkpoint(eager=True)
+    tables = {"robust_stats": stats}
+    if features.static:
+        features = HZ.with_categories(features, symbols)
+        tables["categories"] = HZ.category_table(spark, features)
     rows = HZ.channel_rows(train, stats, features, macro, symbols).checkpoint(eager=True)
     if cfg["window"] is None:
         longest = rows.groupBy("unique_id").count().agg(F.max("count")).first()[0]
@@ -136,7 +140,7 @@ def _fit_forecast(spark: SparkSession, root: str, features, cfg: dict, loss: str
     states, history = HZ.fit_trials(HZ.series_rows(rows, features), {0: spec}, rounds, seed=spec.seed,
                                     max_samples=rows.count())
     path = new_location(spark, f"{model_name}-model")
-    MS.save(spark, path, model_name, spec, states[0], {"robust_stats": stats})
+    MS.save(spark, path, model_name, spec, states[0], tables)
     future = None
     if features.covariate:
         origins = train.groupBy("unique_id").agg(F.max("ds").alias("origin"))
