@@ -1,11 +1,11 @@
 """Hidden Markov language model over a corpus's own vocabulary.
 
-A latent state, such as a language or a register, emits one of WORD_KINDS kinds of words,
-and the kind emits the word in proportion to its training count. So the trained tables stay
-small while the vocabulary grows with the corpus. Baum-Welch runs as one job per round:
-tasks count expected events over their texts, the counts are summed across partitions,
-and the next round starts from the sums. Scoring runs the scaled forward recursion over
-each whole text, which gives its exact likelihood.
+A latent state, such as a language or a register, emits words, and every word has its own
+chance in every state. These chances stay in Spark tables, which grow with the vocabulary:
+words are dealt into groups by hash, and each block of texts sends and gets one array per group.
+Baum-Welch runs as two steps per round: blocks count expected events over their texts, and
+groups add up the counts of their words and return them to the blocks that hold the words.
+Scoring runs the scaled forward recursion over each whole text, which gives its exact likelihood.
 """
 
 from __future__ import annotations
@@ -16,24 +16,25 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.session import new_location, ship_package
+from tidecast.session import checkpoint_dir, ship_package
 
 STATES = 6
-WORD_KINDS = 4096
 ROUNDS = 5
 #: Training cuts texts into pieces of this many tokens, so that they advance together; scoring never cuts.
 PIECE = 128
-#: Pseudo-count of every event, shared out in proportion to how often each kind occurs.
-PRIOR = 50.0
+#: A group of words has about this many entries, each a word in a block.
+GROUP_ENTRIES = 250_000
 SEED = 7
 
 
 def encode_block(texts: pa.Array, training: pa.Array) -> dict:
     """One row for a batch of texts: local vocabulary, its training counts, and tokens as places in it.
 
+    The vocabulary is in the order of the words' hashes, so that a group of words is a slice of it.
     Tokens are words between ASCII white space, ASCII capitals lowered, and one end token ('') per text.
     """
     split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, ""))))
@@ -48,10 +49,11 @@ def encode_block(texts: pa.Array, training: pa.Array) -> dict:
     counts = np.bincount(owner, minlength=len(texts))
     codes = np.insert(codes, np.cumsum(counts), len(words) - 1)
     known = np.repeat(training.to_numpy(zero_copy_only=False), counts + 1)
-    kinds = np.array([zlib.crc32(word.encode()) % WORD_KINDS for word in words], dtype="<u2")
-    kinds[-1] = WORD_KINDS
-    return {"lengths": counts + 1, "tokens": codes.astype("<u4").tobytes(), "kinds": kinds.tobytes(), "words": words,
-            "counts": np.bincount(codes[known], minlength=len(words))}
+    hashes = np.array([zlib.crc32(word.encode()) for word in words], dtype="<u4")
+    order = np.argsort(hashes, kind="stable")
+    codes = np.argsort(order)[codes]
+    return {"lengths": counts + 1, "tokens": codes.astype("<u4").tobytes(), "hashes": hashes[order].tobytes(),
+            "words": [words[i] for i in order], "counts": np.bincount(codes[known], minlength=len(words))}
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +67,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 BLOCK = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("training", pa.list_(pa.bool_())), ("lengths", pa.list_(pa.int64())),
-                   ("tokens", pa.binary()), ("kinds", pa.binary()), ("words", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))])
+                   ("tokens", pa.binary()), ("hashes", pa.binary()), ("words", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))])
 
 
 def expected_counts(sequences: np.ndarray, filled: np.ndarray, start: np.ndarray, move: np.ndarray, emit: np.ndarray) -> tuple:
@@ -111,8 +113,8 @@ def log10_likelihood(kinds: np.ndarray, lengths: np.ndarray, start: np.ndarray,
 
 
 def _pieces(row: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Training texts of a block as matrices of kinds and of which places are filled."""
-    kinds = np.frombuffer(row["kinds"], "<u2")[np.frombuffer(row["tokens"], "<u4")].astype(np.int64)
+    """Training texts of a block as matrices of tokens and of which places are filled."""
+    kinds = np.frombuffer(row["tokens"], "<u4").astype(np.int64)
     lengths = np.array(row["lengths"])
     first, training = np.cumsum(lengths) - lengths, np.array(row["training"], dtype=bool)
     first, lengths = first[training], lengths[training]
@@ -124,36 +126,114 @@ def _pieces(row: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield kinds[np.minimum(starts[i : i + 1024, None] + np.arange(PIECE), len(kinds) - 1)], filled
 
 
-def fit(blocks: DataFrame, frequency: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> tuple:
-    """Start, move and emission tables after ``rounds`` of Baum-Welch over all training texts."""
-    rng = np.random.default_rng(SEED)
-    usual = (frequency + 1) / (frequency + 1).sum()
+def _placed(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` checkpointed in partitions by ``key``, so that joins on it find them in place."""
+    conf = rows.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan does not tell how its result is partitioned
+    try:
+        return rows.repartition(int(conf.get("spark.sql.shuffle.partitions")), key).sortWithinPartitions(key).checkpoint()
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def _slices(hashes: bytes, groups: int) -> Iterator[tuple[int, int, int]]:
+    """Group, first and last place of every group of words that a block holds."""
+    group = np.frombuffer(hashes, "<u4").astype(np.uint64) * np.uint64(groups) >> np.uint64(32)
+    found, first = np.unique(group, return_index=True)
+    yield from zip(found.tolist(), first.tolist(), [*first[1:].tolist(), len(group)])
+
+
+def _link(rows: pa.Table) -> pa.Table:
+    """Places of each block's words in the sorted vocabulary of their group, and their training counts in all blocks."""
+    words = pa.concat_arrays(pc.list_flatten(rows["words"]).chunks).dictionary_encode()
+    rank = np.argsort(pc.sort_indices(words.dictionary).to_numpy())
+    places = rank[words.indices.to_numpy()]
+    totals = np.bincount(places, pc.list_flatten(rows["counts"]).to_numpy()).astype("<i8")
+    ends = np.cumsum(pc.list_value_length(rows["words"]).to_numpy())[:-1]
+    once = np.arange(len(rows)) == 0
+    return pa.table({
+        "group": rows["group"], "block": rows["block"], "places": [x.astype("<u4").tobytes() for x in np.split(places, ends)],
+        "totals": [x.tobytes() for x in np.split(totals[places], ends)], "n": once * totals.sum(), "v": once * (totals > 0).sum()})
+
+
+def _first_guess(states: int):
+    """Training counts of a group's words, shared out among the states at random."""
+    def guess(links: pa.Table) -> pa.Table:
+        places = [np.frombuffer(x, "<u4") for x in links["places"].to_pylist()]
+        rng = np.random.default_rng([SEED, links["group"][0].as_py()])
+        share = np.exp(rng.normal(0, 0.5, (max(int(x.max()) for x in places) + 1, states))) / states
+        counts = [np.frombuffer(x, "<i8")[:, None] * share[at] for at, x in zip(places, links["totals"].to_pylist())]
+        return pa.table({"group": links["group"], "block": links["block"], "expected": [x.astype("<f4").tobytes() for x in counts]})
+    return guess
+
+
+def _add_up(states: int):
+    """Expected counts of a group's words over all blocks, for each block that holds them."""
+    def add(links: pa.Table, found: pa.Table) -> pa.Table:
+        places = dict(zip(links["block"].to_pylist(), [np.frombuffer(x, "<u4") for x in links["places"].to_pylist()]))
+        total = np.zeros((max(int(x.max()) for x in places.values()) + 1, states))
+        for block, x in sorted(zip(found["block"].to_pylist(), found["expected"].to_pylist())):
+            total[places[block]] += np.frombuffer(x, "<f4").reshape(-1, states)
+        return pa.table({"group": links["group"], "block": links["block"], "expected": [total[x].astype("<f4").tobytes() for x in places.values()]})
+    return add
+
+
+def _of_block(parts: pa.Table, name: str, kind: str) -> np.ndarray:
+    """The values of all words of a block, from its groups."""
+    return np.frombuffer(b"".join(x for _, x in sorted(zip(parts["group"].to_pylist(), parts[name].to_pylist()))), kind)
+
+
+def chances(expected: np.ndarray, sizes: np.ndarray, n: int, v: int) -> np.ndarray:
+    """Chance of each word (columns) in each state (rows), from its expected counts and those of all words.
+
+    A word without a preference, or never seen in training, has the same chance (c+1)/(n+v+1) in every state.
+    """
+    return ((expected * (n / np.maximum(sizes, 1e-9)) + 1) / (n + v + 1)).T
+
+
+EXPECTED = "group long, block long, expected binary"
+
+
+def fit(blocks: DataFrame, links: DataFrame, groups: int, n: int, v: int, states: int = STATES, rounds: int = ROUNDS) -> tuple:
+    """Start and move tables, expected count of each state, and those of each block's words, after ``rounds`` of Baum-Welch."""
     start, move = np.full(states, 1 / states), np.full((states, states), 0.02 / max(states - 1, 1))
     np.fill_diagonal(move, 0.98 if states > 1 else 1.0)
-    emit = usual * np.exp(rng.normal(0, 0.5, (states, len(usual))))
-    emit /= emit.sum(axis=1, keepdims=True)
+    sizes, earlier = np.full(states, n / states), None
+    expected = links.select("group", "block", "places", "totals").groupBy("group").applyInArrow(_first_guess(states), EXPECTED)
+    texts = blocks.select("block", "training", "lengths", "tokens", "hashes").groupBy("block")
     for _ in range(rounds):
-        def count(batches: Iterator[pa.RecordBatch], tables=(start, move, emit)) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(sum(x.size for x in tables))
-            for batch in batches:
-                for row in batch.to_pylist():
-                    for sequences, filled in _pieces(row):
-                        total += np.concatenate([x.ravel() for x in expected_counts(sequences, filled, *tables)])
-            at = np.flatnonzero(total)
-            yield pa.record_batch({"place": at, "n": total[at]})
-
-        found = np.zeros(start.size + move.size + emit.size)
-        # As many rows as the tables have cells, whatever the corpus.
-        sums = blocks.select("training", "lengths", "tokens", "kinds").mapInArrow(count, "place long, n double").groupBy("place").agg(F.sum("n"))
-        for place, n in sums.collect():
-            found[place] = n
-        started, moved, emitted = np.split(found, [start.size, start.size + move.size])
+        def count(block: pa.Table, parts: pa.Table, *, start=start, move=move, sizes=sizes) -> pa.Table:
+            row = block.to_pylist()[0]
+            emit = chances(_of_block(parts, "expected", "<f4").reshape(-1, states), sizes, n, v)
+            started, moved, emitted = np.zeros(states), np.zeros((states, states)), np.zeros(emit.shape)
+            for sequences, filled in _pieces(row):
+                for total, x in zip((started, moved, emitted), expected_counts(sequences, filled, start, move, emit)):
+                    total += x
+            by_word, found = emitted.T.astype("<f4"), list(_slices(row["hashes"], groups))
+            sums = np.concatenate([started, moved.ravel(), emitted.sum(axis=1)]).tolist()
+            return pa.table({"group": [g for g, _, _ in found], "block": [row["block"]] * len(found),
+                             "expected": [by_word[a:b].tobytes() for _, a, b in found],
+                             "sums": pa.array([sums] + [[]] * (len(found) - 1), pa.list_(pa.float64()))})
+
+        counted = texts.cogroup(expected.groupBy("block")).applyInArrow(count, f"{EXPECTED}, sums array<double>").persist(StorageLevel.DISK_ONLY)
+        found = np.zeros(2 * states + states**2)
+        # As many rows as the small tables have cells, whatever the corpus.
+        for place, x in counted.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col")).collect():
+            found[place] = x
+        if earlier is not None:
+            earlier.unpersist()
+        started, moved, sizes = np.split(found, [states, states + states**2])
         start = (started + 1) / (started + 1).sum()
         move = moved.reshape(move.shape) + 1
         move /= move.sum(axis=1, keepdims=True)
-        emit = emitted.reshape(emit.shape) + PRIOR * usual
-        emit /= emit.sum(axis=1, keepdims=True)
-    return start, move, emit
+        expected = links.select("group", "block", "places").groupBy("group").cogroup(
+            counted.select("group", "block", "expected").groupBy("group")).applyInArrow(_add_up(states), EXPECTED)
+        earlier = counted
+    expected = expected.checkpoint()
+    if earlier is not None:
+        earlier.unpersist()
+    return start, move, sizes, expected
 
 
 def score(docs: DataFrame, training: Column, states: int = STATES, rounds: int = ROUNDS) -> DataFrame:
@@ -161,41 +241,41 @@ def score(docs: DataFrame, training: Column, states: int = STATES, rounds: int =
 
     The rows where ``training`` is true teach the model. base_score sums log10((c+1)/(N+V+1))
     over the tokens, score is the model's log10 probability of the text. All words never
-    seen in training share one chance per kind. A null or empty text is its end token.
+    seen in training share one chance. A null or empty text is its end token.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    path = new_location(spark, "token-blocks")
-    docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training")).mapInArrow(
-        _encode, "block long, doc_ids array<long>, training array<boolean>, lengths array<long>, tokens binary, kinds binary, words array<string>, counts array<long>"
-    ).write.parquet(path)
-    blocks = spark.read.parquet(path)
-
-    local = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts"))).select("block", "pos", "col.words", "col.counts")
-    total = local.groupBy("words").agg(F.sum("counts").alias("c"))
-    kind = F.when(F.col("words") == "", WORD_KINDS).otherwise(F.crc32(F.col("words").cast("binary")) % WORD_KINDS)
-    summary = total.where("c > 0").groupBy(kind.alias("kind")).agg(F.sum("c").alias("n"), F.count("*").alias("v")).collect()
-    n_kind, v_kind = np.zeros(WORD_KINDS + 1), np.zeros(WORD_KINDS + 1)
-    for row in summary:
-        n_kind[row.kind], v_kind[row.kind] = row.n, row.v
-    n, v = int(n_kind.sum()), int(v_kind.sum())
-    tables = fit(blocks, n_kind, states, rounds)
-
-    def texts(block: pa.Table, counts: pa.Table) -> pa.Table:
+    checkpoint_dir(spark)
+    blocks = _placed(docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training")).mapInArrow(
+        _encode, "block long, doc_ids array<long>, training array<boolean>, lengths array<long>, tokens binary, hashes binary, words array<string>, counts array<long>"
+    ), "block")
+    groups = -(-(blocks.agg(F.sum(F.size("words"))).first()[0] or 1) // GROUP_ENTRIES)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, (block, hashes) in enumerate(zip(batch["block"].to_pylist(), batch["hashes"].to_pylist())):
+                words, counts = batch["words"][i].values, batch["counts"][i].values
+                for group, a, b in _slices(hashes, groups):
+                    yield pa.record_batch({"group": [group], "block": [block], "words": pa.array([words[a:b].to_pylist()], pa.list_(pa.string())),
+                                           "counts": pa.array([counts[a:b].to_pylist()], pa.list_(pa.int64()))})
+
+    links = _placed(blocks.select("block", "hashes", "words", "counts").mapInArrow(deal, "group long, block long, words array<string>, counts array<long>").groupBy(
+        "group").applyInArrow(_link, "group long, block long, places binary, totals binary, n long, v long"), "group")
+    n, v = (int(x or 0) for x in links.agg(F.sum("n"), F.sum("v")).first())
+    start, move, sizes, expected = fit(blocks, links, groups, n, v, states, rounds)
+
+    def texts(block: pa.Table, parts: pa.Table) -> pa.Table:
         row = block.to_pylist()[0]
-        c = np.zeros(len(counts))
-        c[counts["pos"].to_numpy()] = counts["c"].to_numpy()
-        tokens, kinds = np.frombuffer(row["tokens"], "<u4"), np.frombuffer(row["kinds"], "<u2").astype(np.int64)
-        lengths = np.array(row["lengths"])
+        c = _of_block(parts, "totals", "<i8")
+        emit = chances(_of_block(parts, "expected", "<f4").reshape(-1, states), sizes, n, v)
+        tokens, lengths = np.frombuffer(row["tokens"], "<u4"), np.array(row["lengths"])
         first = np.cumsum(lengths) - lengths
         total = lambda values: np.add.reduceat(values[tokens], first)
-        within = total(np.log10((c + 1) / (n_kind + v_kind + 1)[kinds]))
         return pa.table({
             "doc_id": pa.array(row["doc_ids"], pa.int64()), "training": pa.array(row["training"]), "n_tokens": lengths, "n_known": total((c > 0).astype(np.int64)),
             "train_tokens": np.full(len(lengths), n), "base_score": total(np.log10((c + 1) / (n + v + 1))),
-            "score": within + log10_likelihood(kinds[tokens], lengths, *tables)})
+            "score": log10_likelihood(tokens, lengths, start, move, emit)})
 
-    counted = local.select("block", "pos", "words").join(total, "words").select("block", "pos", "c")
-    again = spark.read.parquet(path)  # a second reading, so that its columns are not those of the counts
-    return again.select("block", "doc_ids", "training", "lengths", "tokens", "kinds").groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
+    known = expected.join(links.select("group", "block", "totals"), ["group", "block"])
+    return blocks.select("block", "doc_ids", "training", "lengths", "tokens").groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         texts, "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
