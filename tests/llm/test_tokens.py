@@ -38,6 +38,20 @@ def test_elias_fano_round_trip():
     assert len(data) * 8 < 1000 * 4 + 400
 
 
+def test_single_documents_are_found_by_their_place(monkeypatch):
+    rng = np.random.default_rng(6)
+    ids = [rng.integers(0, 60_000, n).astype("<u2") for n in rng.integers(1, 300, 500)]
+    names = [None, None, *sorted(rng.integers(-(10**9), 10**9, 498).tolist())]
+    data = token_files.pack(names, [x.tobytes() for x in ids], 2)
+    monkeypatch.delattr(token_files.EliasFano, "all")  # no list is decoded whole
+    shard = token_files.Shard(data)
+    starts = np.cumsum([0, *map(len, ids)]).tolist()
+    for i in (499, 0, 1, 2, 250):
+        name, start, found = shard[i]
+        assert (name, start, found.tolist()) == (names[i], starts[i], ids[i].tolist())
+    assert [x[0] for x in shard] == names and len(shard) == 500
+
+
 def test_pieces_encode_as_whole_texts_do(definition, odd_texts):
     rng = random.Random(2)
     texts = odd_texts + ["".join(rng.choice(["a", "é", " ", " ", "\n", "'s", ".", "7", "　", "\x85", "<|endoftext|>"]) for _ in range(40)) for _ in range(500)]

@@ -74,8 +74,13 @@ class EliasFano:
         byte, seen = int(self.steps[i // SELECT_STEP]), int(self.before[i // SELECT_STEP])
         while seen + (ones := int(self.high[byte]).bit_count()) <= i:
             byte, seen = byte + 1, seen + ones
-        bit = np.flatnonzero(np.unpackbits(self.high[byte : byte + 1], bitorder="little"))[i - seen]
-        return ((8 * byte + int(bit) - i) << self.low_bits) | int(self._low(np.array([i]))[0])
+        ones = int(self.high[byte])
+        for _ in range(i - seen):
+            ones &= ones - 1  # drops the lowest one
+        place = 8 * byte + (ones & -ones).bit_length() - 1
+        first, last = i * self.low_bits, (i + 1) * self.low_bits
+        low = int.from_bytes(self.low[first >> 3 : (last + 7) >> 3].tobytes(), "little") >> (first & 7)
+        return ((place - i) << self.low_bits) | (low & ((1 << self.low_bits) - 1))
 
 
 @lru_cache(maxsize=2)
@@ -128,19 +133,37 @@ def pack(doc_ids: list[int | None], ids: list[bytes], width: int) -> bytes:
     return HEADER.pack(MAGIC, len(data) // width, width, missing, least, len(ends), len(names)) + ends + names + data
 
 
-def unpack(data: bytes) -> Iterator[tuple[list[int | None], np.ndarray, np.ndarray]]:
-    """doc_ids, ends and ids of each shard of a file."""
-    at = 0
-    while at < len(data):
-        magic, n, width, missing, least, ends, names = HEADER.unpack_from(data, at)
+class Shard:
+    """A shard of a token file, of which any document is found directly."""
+
+    def __init__(self, data: bytes, at: int = 0):
+        magic, n, width, self.missing, self.least, ends, names = HEADER.unpack_from(data, at)
         if magic != MAGIC:
             raise ValueError("not a token file")
         at += HEADER.size
-        bounds = EliasFano(data[at : at + ends])
-        known = EliasFano(data[at + ends : at + ends + names])
+        self.ends = EliasFano(data[at : at + ends])
+        self.names = EliasFano(data[at + ends : at + ends + names])
         at += ends + names
-        yield [None] * missing + (known.all() + least).tolist(), bounds.all(), np.frombuffer(data, f"<u{width}", n, at)
-        at += n * width + 1  # shards are written as lines
+        self.ids = np.frombuffer(data, f"<u{width}", n, at)
+        self.next = at + n * width + 1  # shards are written as lines
+
+    def __len__(self) -> int:
+        return self.ends.n
+
+    def __getitem__(self, i: int) -> tuple[int | None, int, np.ndarray]:
+        """doc_id, start and ids of the i-th document."""
+        end = self.ends[i]
+        start = self.ends[i - 1] if i else 0
+        return None if i < self.missing else self.names[i - self.missing] + self.least, start, self.ids[start:end]
+
+
+def unpack(data: bytes) -> Iterator[Shard]:
+    """The shards of a file."""
+    at = 0
+    while at < len(data):
+        shard = Shard(data, at)
+        yield shard
+        at = shard.next
 
 
 def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int) -> None:
@@ -177,12 +200,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for file, data in zip(batch["path"].to_pylist(), batch["content"]):
                 before = 0
-                for names, ends, ids in unpack(data.as_py()):
-                    starts = np.concatenate([[0], ends[:-1]])
-                    sums = [zlib.crc32(ids[a:b].astype("<u4").tobytes()) for a, b in zip(starts.tolist(), ends.tolist())]
-                    yield pa.record_batch({"file": [file] * len(names), "doc_id": pa.array(names, pa.int64()),
-                                           "start": before + starts, "n_tokens": ends - starts, "ids_crc32": pa.array(sums, pa.int64())})
-                    before += len(ids)
+                for shard in unpack(data.as_py()):
+                    found = [(name, before + start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())) for name, start, ids in shard]
+                    yield pa.record_batch([pa.array([file] * len(found)), *[pa.array(x, pa.int64()) for x in zip(*found)]],
+                                          ["file", "doc_id", "start", "n_tokens", "ids_crc32"])
+                    before += len(shard.ids)
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     found = files.mapInArrow(documents, "file string, doc_id long, start long, n_tokens long, ids_crc32 long").checkpoint()
