@@ -203,3 +203,22 @@ tests AS (
 SELECT fc.run_id, fc.unique_id, fc.step, fc.y_hat, t.test_ds, t.y
 FROM fc LEFT JOIN tests t ON t.run_id = fc.run_id AND t.unique_id = fc.unique_id AND t.step = fc.step
 """)
+
+
+def forecast_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """How error, bias and interval coverage of stored forecasts change with the forecast step, per model."""
+    return E.calibration(raw(spark, root, "forecasts"), panel(spark, root))
+
+
+FORECAST_CALIBRATION_SQL = with_panel("""
+, rows AS (
+  SELECT f.model, f.step, p.y, nullif(f.y_hat, 'nan') AS h, nullif(f.lo_80, 'nan') AS l8, nullif(f.hi_80, 'nan') AS h8,
+         nullif(f.lo_90, 'nan') AS l9, nullif(f.hi_90, 'nan') AS h9
+  FROM (SELECT DISTINCT * FROM forecasts) f LEFT JOIN panel p ON p.unique_id = f.unique_id AND p.ds = f.ds)
+SELECT model, step, count(*) AS n_forecast, count(y) AS n_matched,
+       CASE WHEN sum(abs(y)) <> 0 THEN coalesce(sum(abs(y - h)), 0) / sum(abs(y)) END AS wmape,
+       CASE WHEN sum(abs(y)) FILTER (h IS NOT NULL) <> 0 THEN sum(h - y) / sum(abs(y)) FILTER (h IS NOT NULL) END AS bias,
+       avg(CASE WHEN y BETWEEN l8 AND h8 THEN 1.0 ELSE 0.0 END) FILTER (y IS NOT NULL AND l8 IS NOT NULL AND h8 IS NOT NULL) AS coverage_80,
+       avg(CASE WHEN y BETWEEN l9 AND h9 THEN 1.0 ELSE 0.0 END) FILTER (y IS NOT NULL AND l9 IS NOT NULL AND h9 IS NOT NULL) AS coverage_90
+FROM rows GROUP BY model, step
+""")

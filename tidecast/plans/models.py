@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,7 +77,7 @@ DEFAULT_CONFIG = {"h": None, "hidden": 50, "layers": 1, "context": 10, "dec_hidd
                   "loss": "WMAPE", "seed": 0, "batch_size": 32, "window": 154, "steps": 1000}
 
 
-def _config(spark: SparkSession, root: str, experiment: str | None = None) -> dict:
+def stored_config(spark: SparkSession, root: str, experiment: str | None = None) -> dict:
     """The best stored trial's configuration as it is stored. A ``window`` of None reads all history."""
     from tidecast.functions.metrics import loss_name
     from tidecast.operators.runs import best_trial_config
@@ -96,6 +98,11 @@ def _config(spark: SparkSession, root: str, experiment: str | None = None) -> di
     }
 
 
+#: A larger network for few steps, for normal forecasts and those with covariates.
+COVARIATE_CONFIG = {"h": None, "hidden": 128, "layers": 2, "context": 10, "dec_hidden": 128, "dec_layers": 2, "lr": 0.001,
+                    "loss": "WMAPE", "seed": 1, "batch_size": 32, "window": None, "steps": 200}
+
+
 def _spec(h: int, features, cfg: dict, loss: str | None = None):
     from tidecast.models import horizon as HZ
 
@@ -103,7 +110,7 @@ def _spec(h: int, features, cfg: dict, loss: str | None = None):
     return HZ.make_spec(h, features, loss=loss or cfg["loss"], **{name: cfg[name] for name in sizes})
 
 
-def _horizon_inputs(spark: SparkSession, root: str, labelled=None, h: int | None = None):
+def horizon_inputs(spark: SparkSession, root: str, labelled=None, h: int | None = None):
     """Training rows, validation rows, horizon (that of the validation dates unless given) and its calendar."""
     from tidecast.operators.horizon import future_calendar, infer_horizon
     from tidecast.plans.common import labelled_panel, reused
@@ -115,32 +122,43 @@ def _horizon_inputs(spark: SparkSession, root: str, labelled=None, h: int | None
     return train, valid, h, future_calendar(train, h, "D")
 
 
-def _fit_forecast(spark: SparkSession, root: str, features, cfg: dict, loss: str | None = None,
+def fit_horizon(spark: SparkSession, rows: DataFrame, stats: DataFrame, features, cfg: dict, h: int, model_name: str,
+                loss: str | None = None, rounds: int = HORIZON_ROUNDS, tables: dict | None = None):
+    """Train the shared forecaster on ``rows`` (from ``channel_rows``) and save it; the fitted model and its folder."""
+    from tidecast.models import horizon as HZ
+
+    if h < 1:
+        raise ValueError("no validation dates: the horizon is empty")
+    if cfg["window"] is None:
+        longest = rows.groupBy("unique_id").count().agg(F.max("count")).first()[0]
+        cfg = dict(cfg, window=int(longest or 1))
+    spec = _spec(h, features, cfg, loss)
+    states, history = HZ.fit_trials(HZ.series_rows(rows, features), {0: spec}, rounds, seed=spec.seed,
+                                    max_samples=rows.count())
+    if states[0].t and not all(math.isfinite(x) for _, x in history[0]):
+        raise FloatingPointError(f"training of {model_name} diverged: {history[0]}")
+    path = new_location(spark, f"{model_name}-model")
+    MS.save(spark, path, model_name, spec, states[0], {"robust_stats": stats, **(tables or {})})
+    return HZ.HorizonModel(spec, states[0], stats, history[0]), path
+
+
+def fit_forecast(spark: SparkSession, root: str, features, cfg: dict, loss: str | None = None,
                   rounds: int = HORIZON_ROUNDS, model_name: str = "horizon", inputs=None):
-    """Fit the shared forecaster and forecast every series; ``inputs`` reuses ``_horizon_inputs``' result."""
+    """Fit the shared forecaster and forecast every series; ``inputs`` reuses ``horizon_inputs``' result."""
     from tidecast.models import horizon as HZ
     from tidecast.operators import covariates as C
     from tidecast.operators import scaling as S
 
-    train, valid, h, calendar = inputs if inputs is not None else _horizon_inputs(spark, root)
-    if h < 1:
-        raise ValueError("no validation dates: the horizon is empty")
+    train, valid, h, calendar = inputs if inputs is not None else horizon_inputs(spark, root)
     macro = raw(spark, root, "macro_series") if features.covariate else None
     symbols = raw(spark, root, "symbols") if features.static else None
     stats = S.fit_robust(train).checkpoint(eager=True)
-    tables = {"robust_stats": stats}
+    tables = {}
     if features.static:
         features = HZ.with_categories(features, symbols)
         tables["categories"] = HZ.category_table(spark, features)
     rows = HZ.channel_rows(train, stats, features, macro, symbols).checkpoint(eager=True)
-    if cfg["window"] is None:
-        longest = rows.groupBy("unique_id").count().agg(F.max("count")).first()[0]
-        cfg = dict(cfg, window=int(longest or 1))
-    spec = _spec(h, features, cfg, loss)
-    states, history = HZ.fit_trials(HZ.series_rows(rows, features), {0: spec}, rounds, seed=spec.seed,
-                                    max_samples=rows.count())
-    path = new_location(spark, f"{model_name}-model")
-    MS.save(spark, path, model_name, spec, states[0], tables)
+    model, path = fit_horizon(spark, rows, stats, features, cfg, h, model_name, loss, rounds, tables)
     future = None
     if features.covariate:
         origins = train.groupBy("unique_id").agg(F.max("ds").alias("origin"))
@@ -153,56 +171,60 @@ def _fit_forecast(spark: SparkSession, root: str, features, cfg: dict, loss: str
         so_far = Window.partitionBy("unique_id").orderBy("step")
         known = F.coalesce(F.last("value", ignorenulls=True).over(so_far), F.col("last"))
         future = future.join(last, "unique_id", "left").select("unique_id", "step", ((known - mu) / sd).alias("value"))
-    inputs = HZ.forecast_inputs(rows, features, spec.window, future)
-    fc = HZ.forecast(inputs, {0: spec}, states, calendar)
-    return fc.drop("trial_id"), history[0], path, valid, h
+    inputs = HZ.forecast_inputs(rows, features, model.spec.window, future)
+    fc = HZ.forecast(inputs, {0: model.spec}, {0: model.state}, calendar)
+    return fc.drop("trial_id"), model.history, path, valid, h
 
 
-def lstm_fit(spark: SparkSession, root: str) -> DataFrame:
+def lstm_fit(spark: SparkSession, root: str, cfg: dict | None = None) -> DataFrame:
     """Train the shared forecaster with the best stored configuration; one row per round with its mean batch loss."""
     from tidecast.models.horizon import Features
 
-    _, history, _, _, _ = _fit_forecast(spark, root, Features(), _config(spark, root))
+    _, history, _, _, _ = fit_forecast(spark, root, Features(), cfg or stored_config(spark, root))
     return spark.createDataFrame([(int(r), float(l)) for r, l in history], "round int, train_loss double")
 
 
-def lstm_forecast(spark: SparkSession, root: str) -> DataFrame:
+def lstm_forecast(spark: SparkSession, root: str, cfg: dict | None = None) -> DataFrame:
     """h forecasts per series from the shared forecaster, in price units."""
     from tidecast.models.horizon import Features
 
-    fc, _, _, _, _ = _fit_forecast(spark, root, Features(), _config(spark, root))
+    fc, _, _, _, _ = fit_forecast(spark, root, Features(), cfg or stored_config(spark, root))
     return fc.select("unique_id", "step", "ds", "y_hat")
 
 
-def lstm_probabilistic(spark: SparkSession, root: str) -> DataFrame:
+def lstm_probabilistic(spark: SparkSession, root: str, cfg: dict = COVARIATE_CONFIG) -> DataFrame:
     """Normal forecasts per series and step: mean, median and 80% and 90% bands, trained on the normal NLL."""
     from tidecast.models import horizon as HZ
 
-    fc, _, _, _, _ = _fit_forecast(spark, root, HZ.Features(), _config(spark, root), loss="NORMAL",
+    fc, _, _, _, _ = fit_forecast(spark, root, HZ.Features(), cfg, loss="NORMAL",
                                    model_name="horizon-normal")
     return HZ.bands(fc).select("unique_id", "step", "ds", "y_hat", "y_median", "lo_80", "hi_80", "lo_90", "hi_90")
 
 
-def lstm_covariates(spark: SparkSession, root: str, code: str = "POLICY_RATE", lag: int = 12) -> DataFrame:
+def lstm_covariates(spark: SparkSession, root: str, code: str = "POLICY_RATE", lag: int = 12,
+                    cfg: dict = COVARIATE_CONFIG) -> DataFrame:
     """Forecasts using static attributes, a lag feature and a covariate known at the origin."""
     from tidecast.models.horizon import Features
 
-    fc, _, _, _, _ = _fit_forecast(spark, root, Features(covariate=code, lag=lag, static=True),
-                                   _config(spark, root), model_name="horizon-covariates")
+    fc, _, _, _, _ = fit_forecast(spark, root, Features(covariate=code, lag=lag, static=True), cfg,
+                                   model_name="horizon-covariates")
     return fc.select("unique_id", "step", "ds", "y_hat")
 
 
-def train_from_config(spark: SparkSession, root: str, experiment: str | None = None) -> DataFrame:
-    """Train on all history before the cutoff with a stored configuration and save it; one row per round."""
+def train_from_config(spark: SparkSession, root: str, experiment: str | None = None, cfg: dict | None = None) -> DataFrame:
+    """Train on all history before the cutoff with a stored configuration and save it; one row per round.
+
+    The model becomes the current one for ``root``, which ``publish_forecasts`` loads.
+    """
     from tidecast.models.horizon import Features
     from tidecast.operators.splits import split_by_date
     from tidecast.plans.common import CUTOFF, END
 
     labelled = split_by_date(panel(spark, root), "1900-01-01", CUTOFF, END)
-    cfg = _config(spark, root, experiment)
-    train, valid, h, calendar = _horizon_inputs(spark, root, labelled, cfg["h"])
-    _, history, path, _, _ = _fit_forecast(spark, root, Features(), cfg, model_name="from-config",
-                                           inputs=(train, valid, h, calendar))
+    cfg = cfg or stored_config(spark, root, experiment)
+    inputs = horizon_inputs(spark, root, labelled, cfg["h"])
+    _, history, path, _, _ = fit_forecast(spark, root, Features(), cfg, model_name="from-config", inputs=inputs)
+    MS.make_current(spark, root, path, "from-config")
     return spark.createDataFrame([(int(r), float(l), path) for r, l in history],
                                  "round int, train_loss double, model_path string")
 
@@ -251,9 +273,9 @@ def lstm_tune(spark: SparkSession, root: str, n_trials: int = 3, seed: int = 13,
     """
     from tidecast.models.horizon import Features
 
-    inputs = _horizon_inputs(spark, root)
+    inputs = horizon_inputs(spark, root)
     table, cfg = _tune(spark, inputs[0], inputs[2], n_trials, seed, space=space)
-    _, _, path, _, _ = _fit_forecast(spark, root, Features(), cfg, model_name="tuned", inputs=inputs)
+    _, _, path, _, _ = fit_forecast(spark, root, Features(), cfg, model_name="tuned", inputs=inputs)
     best = table.orderBy(F.col("val_loss").asc_nulls_last(), "trial_id").limit(1).select(
         "trial_id", F.lit(True).alias("_best"))
     return table.join(best, "trial_id", "left").select(
@@ -277,7 +299,7 @@ def tune_and_evaluate(spark: SparkSession, root: str, k: int | None = None, n_tr
     if k is not None:
         p = ordering.restrict_to_series(p, ordering.first_k_series(p, k))
     labelled = split_by_date(p, START, CUTOFF, END)
-    inputs = _horizon_inputs(spark, root, labelled)
+    inputs = horizon_inputs(spark, root, labelled)
     train, _, h, _ = inputs
     if h < 1:
         # No validation dates for these series: nothing to forecast or score.
@@ -286,7 +308,7 @@ def tune_and_evaluate(spark: SparkSession, root: str, k: int | None = None, n_tr
         return series.select("unique_id", F.lit(0).cast("bigint").alias("n_forecast"),
                              F.lit(0).cast("bigint").alias("n_matched"), F.lit(None).cast("double").alias("wmape"))
     _, cfg = _tune(spark, train, h, n_trials, seed)
-    fc, _, path, valid, h = _fit_forecast(spark, root, Features(), cfg, model_name="tune-and-evaluate", inputs=inputs)
+    fc, _, path, valid, h = fit_forecast(spark, root, Features(), cfg, model_name="tune-and-evaluate", inputs=inputs)
     fc = fc.checkpoint(eager=True)
     joined = fc.join(valid, ["unique_id", "ds"], "left")
     aggs = [F.count(F.lit(1)).alias("n_forecast"), F.count("y").alias("n_matched"), wmape(F.col("y"), F.col("y_hat")).alias("wmape")]

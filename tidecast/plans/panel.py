@@ -299,3 +299,20 @@ def stream_ingest_quotes(spark: SparkSession, root: str) -> DataFrame:
 
 
 STREAM_INGEST_QUOTES_SQL = INGEST_QUOTES_SQL
+
+
+def panel_changes(spark: SparkSession, root: str, since: str = "2024-09-01 00:00:00") -> DataFrame:
+    """Days that the vendor added or restated from ``since`` on, to decide whether a model needs training again."""
+    usable = Q.usable_quotes(raw(spark, root, "quotes"), raw(spark, root, "fetch_log"))
+    return Q.panel_changes(usable, F.lit(since).cast("timestamp_ntz"))
+
+
+PANEL_CHANGES_SQL = with_panel("""
+, earlier AS (
+  SELECT unique_id, ds, y FROM (
+    SELECT unique_id, ds, y, row_number() OVER (
+      PARTITION BY unique_id, ds ORDER BY requested_at DESC, fetch_id DESC, y DESC) AS rn
+    FROM usable WHERE requested_at < TIMESTAMP '2024-09-01') WHERE rn = 1)
+SELECT p.unique_id, p.ds, CASE WHEN e.y IS NULL THEN 'added' ELSE 'restated' END AS change, e.y AS y_before, p.y AS y_after
+FROM panel p LEFT JOIN earlier e ON e.unique_id = p.unique_id AND e.ds = p.ds WHERE e.y IS DISTINCT FROM p.y
+""")

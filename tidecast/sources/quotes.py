@@ -96,3 +96,18 @@ def rejected_fetches(fetch_log: DataFrame, quotes: DataFrame) -> DataFrame:
 def deliveries(quotes: DataFrame, fetch_log: DataFrame) -> DataFrame:
     """Every usable bar with the request that delivered it, nothing merged."""
     return usable_quotes(quotes, fetch_log).select("unique_id", "ds", "y", "fetch_id")
+
+
+def panel_changes(usable: DataFrame, since) -> DataFrame:
+    """What requests made at ``since`` or later changed in the panel: ``(unique_id, ds, change, y_before, y_after)``.
+
+    ``usable`` comes from ``usable_quotes``. A day is "added" when no earlier request
+    delivered it, and "restated" when its close differs now. Both versions of the panel
+    come from one aggregate, so a restatement that a later request took back gives no row.
+    """
+    delivery = F.struct("requested_at", "fetch_id", "y")
+    versions = usable.groupBy("unique_id", "ds").agg(
+        F.max(F.when(F.col("requested_at") < since, delivery)).alias("_old"), F.max(delivery).alias("_new"))
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_old.y") != F.col("_new.y"), "restated")
+    return versions.select("unique_id", "ds", change.alias("change"), F.col("_old.y").alias("y_before"),
+                           F.col("_new.y").alias("y_after")).filter(F.col("change").isNotNull())

@@ -99,6 +99,21 @@ MACRO_SERIES = T.StructType([
     T.StructField("published_at", T.TimestampNTZType()),
 ])
 
+ROUTES = T.StructType([
+    T.StructField("route_id", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("distance_km", T.IntegerType()),
+    T.StructField("opened_on", T.DateType()),
+])
+
+TRAFFIC = T.StructType([
+    T.StructField("route_id", T.LongType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("passengers", T.LongType()),
+    T.StructField("reported_at", T.TimestampNTZType()),
+])
+
 # The long panel: one row per series and day.
 PANEL = T.StructType([
     T.StructField("unique_id", T.StringType()),
@@ -114,6 +129,16 @@ DELIVERIES = T.StructType([
     T.StructField("fetch_id", T.LongType()),
 ])
 
+# Forecasts published from a saved model, one run per model and state of the data.
+PUBLISHED = T.StructType([
+    T.StructField("run_key", T.StringType()),
+    T.StructField("unique_id", T.StringType()),
+    T.StructField("origin", T.DateType()),
+    T.StructField("step", T.IntegerType()),
+    T.StructField("ds", T.DateType()),
+    T.StructField("y_hat", T.DoubleType()),
+])
+
 RAW = {
     "symbols": SYMBOLS,
     "fetch_log": FETCH_LOG,
@@ -122,4 +147,6 @@ RAW = {
     "batch_losses": BATCH_LOSSES,
     "trials": TRIALS,
     "macro_series": MACRO_SERIES,
+    "routes": ROUTES,
+    "traffic": TRAFFIC,
 }

@@ -1,4 +1,4 @@
-"""Downloading quotes with a caller-supplied fetcher, in executor tasks.
+"""The vendor's deliveries: downloads with a caller-supplied fetcher, and download frames of many tickers.
 
 The symbol list is spread over tasks and each task calls ``fetcher(ticker)``
 for its symbols, so downloads run in parallel across the cluster. A fetcher
@@ -74,3 +74,21 @@ def loaded_series(fetched: DataFrame) -> DataFrame:
 def rejected_symbols(fetched: DataFrame) -> DataFrame:
     """``(symbol, ticker, error)`` of symbols that failed or delivered nothing."""
     return fetched.filter(F.col("error").isNotNull()).select("symbol", "ticker", "error")
+
+
+#: The first column level of a download frame.
+BAR_FIELDS = ("open", "high", "low", "close", "adj_close", "volume")
+
+
+def flatten_frames(frames: DataFrame, fields=BAR_FIELDS) -> DataFrame:
+    """Plain rows from two-level download frames: one for each line and ticker with a value in any field.
+
+    A row of ``frames`` is one line of a frame. ``tickers`` names the second column level, and
+    every field holds one value per ticker in that order. Other columns, such as the line's
+    date, are repeated. Values stay as they are: a NaN is a value, and repeated lines stay repeated.
+    A frame of thousands of tickers is unpivoted line by line, with no shuffle.
+    """
+    others = [name for name in frames.columns if name not in ("tickers", *fields)]
+    bars = F.inline(F.arrays_zip("tickers", *fields))
+    flat = frames.select(*others, bars).withColumnRenamed("tickers", "ticker")
+    return flat.filter(F.coalesce(*[F.when(F.col(name).isNotNull(), F.lit(True)) for name in fields], F.lit(False)))
