@@ -49,6 +49,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class Prefixes:
+    """Rabin-Karp fingerprints of any runs of consecutive items, from one polynomial over all of them modulo 2**64."""
+
+    def __init__(self, codes: np.ndarray):
+        self.sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+        np.cumsum(codes * _powers(BASE, len(codes) + 1)[:-1], out=self.sums[1:])
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of each run, equal for equal runs wherever they lie."""
+        return mix((self.sums[ends] - self.sums[starts]) * _powers(INVERSE, len(self.sums))[starts] + (ends - starts).astype(np.uint64))
+
+
 @dataclass
 class Block:
     """Texts ``first .. first + len(bounds) - 2`` of a batch: their bytes, and each text's bounds in them."""
@@ -76,10 +88,7 @@ class Block:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each byte span, equal for equal spans wherever they lie."""
-        powers = _powers(BASE, len(self.data) + 1)
-        sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum(codes[self.data] * powers[:-1], out=sums[1:])
-        return mix((sums[ends] - sums[starts]) * _powers(INVERSE, len(self.data) + 1)[starts] + (ends - starts).astype(np.uint64))
+        return Prefixes(codes[self.data]).hashes(starts, ends)
 
 
 _POWERS: dict[int, np.ndarray] = {}
