@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.llm import archives, byte_pairs, hidden_markov, host_rules, jaccard, main_text, repeats, secret_scan, token_files, winnowing
+from tidecast.llm import archives, byte_pairs, hidden_markov, host_rules, jaccard, main_text, phrases, repeats, secret_scan, token_files, winnowing
 from tidecast.session import new_location
 
 #: The id that closes a document in token files.
@@ -102,3 +102,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts of every document before and after the removal of passages that an earlier one has."""
     found = repeats.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), "removed")
+
+
+def phrase_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together most, compared with chance."""
+    return phrases.collocations(table(spark, folder, "documents").select("doc_id", "lang", "text"))

@@ -159,9 +159,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     stored = new_location(spark, "repeat-paths")
     texts.where("doc_id is not null").mapInArrow(cut, "doc_id long, gram long, path long, start int, n int").write.parquet(stored)
     found = spark.read.parquet(stored)
-    joined = found.groupBy("gram", "path").agg(F.min(F.struct("doc_id", "start", "n")).alias("at"), F.count("*").alias("rows"))
+    joined = found.groupBy("gram", "path").agg(
+        F.min_by("start", "doc_id").alias("start"), F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.count("*").alias("rows"))
     grams = joined.groupBy("gram").agg(F.count("*").alias("kinds"), F.sum("rows").alias("total")).where("total > 1")
-    repeated = joined.join(grams, "gram").select("gram", "path", "at.*", (F.col("kinds") > 1).alias("branches"))
+    repeated = joined.join(grams, "gram").select("gram", "path", "doc_id", "start", "n", (F.col("kinds") > 1).alias("branches"))
     asked = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "path", "start", "n", "branches")).alias("sources"))
     proofs = new_location(spark, "repeat-sources")
     texts.join(asked, "doc_id").select("doc_id", "text", "sources").mapInArrow(
