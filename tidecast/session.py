@@ -84,3 +84,15 @@ def ship_package(spark: SparkSession) -> None:
     )
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of steps whose results are written or checkpointed.
+
+    Spark does so once the JVM has collected the plans that made them, by itself only every
+    half hour. Jobs of many large steps would keep the files of all of them on disk.
+    """
+    import gc
+
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
