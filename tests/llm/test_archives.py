@@ -1,5 +1,6 @@
 """ARC files of both versions, made up for the test, converted to WARC and read back."""
 
+import gzip
 import hashlib
 
 import pytest
@@ -35,6 +36,20 @@ def test_captures_become_responses_and_revisits(spark, tmp_path):
     assert {r.payload_digest for r in rows if r.payload_bytes == len(LONG)} == {hashlib.sha256(LONG).hexdigest()}
 
 
+def test_zipped_files_and_unknown_addresses(spark, tmp_path):
+    both = [arc(1, [(b"unknown:", 1, LONG)]), arc(1, [(b"http://a.example/", 2, LONG), (b"unknown:", 3, b"")])]
+    (tmp_path / "a.arc.gz").write_bytes(gzip.compress(both[0]) + gzip.compress(b"\n"))
+    (tmp_path / "b.arc.gz").write_bytes(gzip.compress(both[1]))
+    captures = archives.read_arc(spark, str(tmp_path), "X-Key")
+    path = new_location(spark, "warc")
+    archives.convert(captures, path)
+    rows = archives.read_warc(spark, path).collect()
+    assert sorted((r.url or "", r.record_type, r.payload_bytes) for r in rows) == [
+        ("", "response", 0), ("", "response", len(LONG)), ("http://a.example/", "revisit", len(LONG))]
+    archives.convert(captures.limit(0), path + "-none")
+    assert archives.read_warc(spark, path + "-none").collect() == []
+
+
 def test_a_cut_file_is_an_error():
     with pytest.raises(ValueError):
         list(archives.arc_records(arc(1, [(b"http://a.example/", 1, LONG)])[:-20]))

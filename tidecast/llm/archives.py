@@ -28,8 +28,21 @@ RECORDS_PER_FILE = 4000
 BATCH_RECORDS = 500
 
 
+def unzipped(data: bytes) -> bytes:
+    """The content of a gzip file of one or more members; other files as they are."""
+    if data[:2] != b"\x1f\x8b":
+        return data
+    out = []
+    while data:
+        member = zlib.decompressobj(31)
+        out.append(member.decompress(data))
+        data = member.unused_data
+    return b"".join(out)
+
+
 def arc_records(data: bytes) -> Iterator[tuple[dict[str, bytes], bytes]]:
-    """Header fields and content of each record of an ARC file, without the one that describes the file."""
+    """Header fields and content of each record of an ARC file, gzipped or not, without the one that describes the file."""
+    data = unzipped(data)
     at, names = 0, None
     while at < len(data):
         end = data.index(b"\n", at)
@@ -69,13 +82,17 @@ CAPTURE = pa.schema([(name, pa.string()) for name in ("url", "ip", "date", "type
 
 
 def read_arc(spark: SparkSession, path: str, key_header: str) -> DataFrame:
-    """Captures of all ARC files under ``path``; ``key`` is the whole number in the HTTP header ``key_header``, or null."""
+    """Captures of all ARC files under ``path``; ``key`` is the whole number in the HTTP header ``key_header``, or null.
+
+    A capture of an unknown address (``unknown:``) has a null url.
+    """
     ship_package(spark)
     files = spark.read.format("binaryFile").load(path).select("content")
     found = files.mapInArrow(_captures, "url string, ip string, date string, type string, head string, payload binary")
     key = F.regexp_extract("head", rf"(?im)^{key_header}:\s*(-?\d+)\s*$", 1)
     digest = F.sha2("payload", 256)
     name = F.md5(F.concat_ws("\n", "url", "date", "head", digest))
+    found = found.withColumn("url", F.when(F.col("url") != "unknown:", F.col("url")))
     return found.select(
         "*", F.when(key != "", key.cast("bigint")).alias("key"),
         F.octet_length("payload").cast("long").alias("bytes"), digest.alias("digest"),
@@ -114,12 +131,7 @@ def convert(captures: DataFrame, path: str) -> None:
 
 def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields (names in lower case) and block of each record of a gzipped WARC file."""
-    text = b""
-    while data:
-        member = zlib.decompressobj(31)
-        text += member.decompress(data)
-        data = member.unused_data
-    at = 0
+    text, at = unzipped(data), 0
     while at < len(text):
         end = text.index(b"\r\n\r\n", at)
         fields = dict(line.split(": ", 1) for line in text[at:end].decode("utf-8", "replace").split("\r\n")[1:])
@@ -149,7 +161,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                     digest, size = fields["warc-payload-digest"].removeprefix("sha256:"), int(fields["warc-payload-bytes"])
                     if kind != "revisit":
                         digest, size = hashlib.sha256(payload).hexdigest(), len(payload)
-                    rows.append((fields["warc-record-id"], kind, fields["warc-target-uri"], fields.get("warc-refers-to"), digest, size, head.decode("utf-8", "replace")))
+                    rows.append((fields["warc-record-id"], kind, fields.get("warc-target-uri"), fields.get("warc-refers-to"), digest, size, head.decode("utf-8", "replace")))
                 yield pa.record_batch([pa.array(x, pa.int64() if name == "payload_bytes" else pa.string()) for name, x in zip(names, zip(*rows))] if rows else
                                       [pa.array([], pa.int64() if name == "payload_bytes" else pa.string()) for name in names], names=list(names))
 
