@@ -14,9 +14,18 @@ from tidecast.llm import byte_pairs, host_rules, jaccard, jobs, secret_scan, win
 from tidecast.session import new_location
 
 
+#: Rows that travel to Python together: whole texts are long, so a batch is smaller than Spark's default.
+BATCH_ROWS = "2000"
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return docs
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules, by their own text or their host's."""
-    return host_rules.keep_good(docs)
+    return host_rules.keep_good(in_small_batches(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -24,12 +33,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
     Shingles are of five words, so that common phrases alone link nothing.
     """
-    return jaccard.keep_one_of_each(docs, size=5, percent=80)
+    return jaccard.keep_one_of_each(in_small_batches(docs), size=5, percent=80)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that repeat benchmark items."""
-    return winnowing.drop_contaminated(docs, jobs.table(spark, folder, "benchmark"))
+    return winnowing.drop_contaminated(in_small_batches(docs), jobs.table(spark, folder, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,7 +48,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document in place of its text."""
-    return byte_pairs.with_ids(docs, byte_pairs.read_ranks(jobs.tokenizer_file("byte_bpe_50k.tiktoken"))).drop("text")
+    return byte_pairs.with_ids(in_small_batches(docs), byte_pairs.read_ranks(jobs.tokenizer_file("byte_bpe_50k.tiktoken"))).drop("text")
 
 
 STAGES = [

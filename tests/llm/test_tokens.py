@@ -87,3 +87,9 @@ def test_documents_cross_blocks(spark, tmp_path):
     (tmp_path / "empty").write_bytes(b"")
     for block in (16, 64, 1 << 19):
         assert sorted(map(tuple, separators.document_lengths(spark, str(tmp_path), END, 2, block).collect())) == expected
+
+
+def test_words_of_any_letters_and_signs(definition):
+    texts = ["Été, naïve!? ... Straße; 日本語. привет: ªº µ ŉ a.b ,x « x » it's É'l ...", ".", " ,", "a", "é" * 50 + "."] * 2
+    found = token_files.encode(pa.array(texts), definition, 2)
+    assert [np.frombuffer(x, "<u2").tolist() for x in found] == [whole_ids(definition, x) for x in texts]

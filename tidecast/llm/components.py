@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.session import checkpoint_dir
+from tidecast.session import checkpoint_dir, release_shuffles
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -20,6 +20,7 @@ def components(edges: DataFrame) -> DataFrame:
     """
     checkpoint_dir(edges.sparkSession)
     pairs = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
+    release_shuffles(edges.sparkSession)
     before = None
     while True:
         pairs = _small(_large(pairs)).checkpoint()

@@ -16,11 +16,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.session import checkpoint_dir, ship_package
+from tidecast.session import checkpoint_dir, release_shuffles, ship_package
 
 STATES = 6
 ROUNDS = 5
@@ -199,7 +198,7 @@ def fit(blocks: DataFrame, links: DataFrame, groups: int, n: int, v: int, states
     """Start and move tables, expected count of each state, and those of each block's words, after ``rounds`` of Baum-Welch."""
     start, move = np.full(states, 1 / states), np.full((states, states), 0.02 / max(states - 1, 1))
     np.fill_diagonal(move, 0.98 if states > 1 else 1.0)
-    sizes, earlier = np.full(states, n / states), None
+    sizes = np.full(states, n / states)
     expected = links.select("group", "block", "places", "totals").groupBy("group").applyInArrow(_first_guess(states), EXPECTED)
     texts = blocks.select("block", "training", "lengths", "tokens", "hashes").groupBy("block")
     for _ in range(rounds):
@@ -216,24 +215,21 @@ def fit(blocks: DataFrame, links: DataFrame, groups: int, n: int, v: int, states
                              "expected": [by_word[a:b].tobytes() for _, a, b in found],
                              "sums": pa.array([sums] + [[]] * (len(found) - 1), pa.list_(pa.float64()))})
 
-        counted = texts.cogroup(expected.groupBy("block")).applyInArrow(count, f"{EXPECTED}, sums array<double>").persist(StorageLevel.DISK_ONLY)
+        counted = texts.cogroup(expected.groupBy("block")).applyInArrow(count, f"{EXPECTED}, sums array<double>").checkpoint()
         found = np.zeros(2 * states + states**2)
         # As many rows as the small tables have cells, whatever the corpus.
         for place, x in counted.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col")).collect():
             found[place] = x
-        if earlier is not None:
-            earlier.unpersist()
         started, moved, sizes = np.split(found, [states, states + states**2])
         start = (started + 1) / (started + 1).sum()
         move = moved.reshape(move.shape) + 1
         move /= move.sum(axis=1, keepdims=True)
         expected = links.select("group", "block", "places").groupBy("group").cogroup(
             counted.select("group", "block", "expected").groupBy("group")).applyInArrow(_add_up(states), EXPECTED)
-        earlier = counted
-    expected = expected.checkpoint()
-    if earlier is not None:
-        earlier.unpersist()
-    return start, move, sizes, expected
+        # A lost executor costs one round at most, and disks hold the shuffles of one or two.
+        del counted
+        release_shuffles(blocks.sparkSession)
+    return start, move, sizes, expected.checkpoint()
 
 
 def score(docs: DataFrame, training: Column, states: int = STATES, rounds: int = ROUNDS) -> DataFrame:
@@ -262,6 +258,7 @@ def score(docs: DataFrame, training: Column, states: int = STATES, rounds: int =
     links = _placed(blocks.select("block", "hashes", "words", "counts").mapInArrow(deal, "group long, block long, words array<string>, counts array<long>").groupBy(
         "group").applyInArrow(_link, "group long, block long, places binary, totals binary, n long, v long"), "group")
     n, v = (int(x or 0) for x in links.agg(F.sum("n"), F.sum("v")).first())
+    release_shuffles(spark)
     start, move, sizes, expected = fit(blocks, links, groups, n, v, states, rounds)
 
     def texts(block: pa.Table, parts: pa.Table) -> pa.Table:

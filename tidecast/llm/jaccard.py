@@ -202,9 +202,10 @@ def link_components(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     # A set takes part once for each of its size classes, so that groups do not grow from class to class.
     groups = components(connected.select(F.xxhash64("node", "scheme").alias("a"), F.xxhash64("low", "scheme").alias("b")))
 
-    classes = sets.select("node", "first_id", F.explode(F.array("kind", F.col("kind") - 1)).alias("scheme"))
+    classes = sets.select("node", "first_id", "kind", F.explode(F.array("kind", F.col("kind") - 1)).alias("scheme"))
     members = classes.withColumn("member", F.xxhash64("node", "scheme")).join(groups.withColumnRenamed("node", "member"), "member")
-    slots = members.groupBy("root").agg(F.count("*").alias("n")).where("n > 1").withColumn(
+    # Where all sets of a group are of the upper class, their own class compares them already.
+    slots = members.groupBy("root").agg(F.count("*").alias("n"), F.min(F.col("kind") - F.col("scheme")).alias("above")).where("n > 1 and above = 0").withColumn(
         "slots", F.when(F.col("n") <= group_sets, 1).otherwise(F.ceil(2 * F.col("n") / group_sets)).cast("int"))
     slot = F.pmod(F.xxhash64("node"), F.col("slots")).cast("int")
     others = F.when(F.col("slots") == 1, F.array(F.lit(0))).otherwise(

@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.llm import spans
-from tidecast.session import new_location, ship_package
+from tidecast.session import new_location, release_shuffles, ship_package
 
 LONGEST = 5
 LEAST_COUNT = 100
 TOP = 2000
-#: Sizes that are counted together, each after the sizes before it have become a filter.
-ROUNDS = ((1,), (2,), (3,), (4, 5))
+#: Sizes that are counted together, each after the sizes before it have become a filter, and in how many
+#: slices: pairs are by far the most, so only half of their fingerprints are on disk at a time.
+ROUNDS = (((1,), 1), ((2,), 2), ((3,), 1), ((4, 5), 1))
 #: The filter has 2**FILTER_BITS bits (16 MB) and is made of this many parts.
 FILTER_BITS = 27
 FILTER_PARTS = 512
@@ -78,8 +79,11 @@ def _passes(known: np.ndarray, prints: np.ndarray) -> np.ndarray:
     return (known[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
 
-def _count(sizes: tuple[int, ...], known):
-    """(fingerprint, count, one place) of the distinct n-grams of each batch whose shorter ones pass the filter ``known``."""
+def _count(sizes: tuple[int, ...], known, slices: int, part: int):
+    """(fingerprint, count, one place) of the distinct n-grams of each batch whose shorter ones pass the filter ``known``.
+
+    ``part`` is the slice of all fingerprints to count.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shorter = sizes[0] - 1
         for batch in batches:
@@ -95,8 +99,12 @@ def _count(sizes: tuple[int, ...], known):
                     at = grams.whole(size)
                     for i in range(size - shorter + 1 if shorter else 0):
                         at = at[frequent[at + i]]
+                    prints = grams.prints(at, size)
+                    if slices > 1:
+                        mine = prints % np.uint64(slices) == part
+                        at, prints = at[mine], prints[mine]
                     owner = grams.owner[at]
-                    found.append((grams.prints(at, size), grams.proofs(at, size), np.full(len(at), size, dtype=np.int32),
+                    found.append((prints, grams.proofs(at, size), np.full(len(at), size, dtype=np.int32),
                                   block.first + owner, (at - first[owner]).astype(np.int32)))
             if not found:
                 continue
@@ -160,14 +168,17 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFra
     ship_package(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     path, known = new_location(spark, "phrase-counts"), None
-    for sizes in ROUNDS:
-        counted = texts.mapInArrow(_count(sizes, known), COUNTED)
-        # Any occurrence will do. All columns of a fixed width keep this a hash aggregate.
-        frequent = counted.groupBy("print", "proof").agg(F.sum("n").alias("n"), *[F.first(x).alias(x) for x in ("size", "doc_id", "at")])
-        frequent.where(F.col("n") >= least).write.parquet(f"{path}/from={sizes[0]}")
+    for sizes, slices in ROUNDS:
+        for part in range(slices):
+            counted = texts.mapInArrow(_count(sizes, known, slices, part), COUNTED)
+            # Any occurrence will do. All columns of a fixed width keep this a hash aggregate.
+            frequent = counted.groupBy("print", "proof").agg(F.sum("n").alias("n"), *[F.first(x).alias(x) for x in ("size", "doc_id", "at")])
+            frequent.where(F.col("n") >= least).write.parquet(f"{path}/from={sizes[0]}/part={part}")
+            del counted, frequent
+            release_shuffles(spark)
         if known is not None:
             known.destroy()
-        if sizes != ROUNDS[-1]:
+        if sizes != ROUNDS[-1][0]:
             known = spark.sparkContext.broadcast(_filter(spark.read.parquet(f"{path}/from={sizes[0]}")))
     asked = spark.read.parquet(path).groupBy("doc_id").agg(F.collect_list(F.struct("print", "proof", "size", "n", "at")).alias("asked"))
     written = texts.join(asked, texts["doc_id"].eqNullSafe(asked["doc_id"])).select("lang", "text", "asked").mapInArrow(

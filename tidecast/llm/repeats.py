@@ -34,6 +34,8 @@ from tidecast.session import new_location, ship_package
 WINDOW = 50
 #: Words of the short grams that name paths.
 GRAM = 10
+#: Tasks that share the work on one common edge.
+SALTS = 8
 
 
 def _least_of_next(values: np.ndarray, n: int) -> np.ndarray:
@@ -169,9 +171,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         _prove(window), "source long, gram long, path long, digest binary, edges array<long>").distinct().write.parquet(proofs)
     sources = spark.read.parquet(proofs)
 
-    edges = sources.select("gram", "path", "source", F.posexplode("edges").alias("at", "edge"))
-    least = edges.groupBy("edge").agg(F.min("source").alias("least"), F.max("source").alias("last")).where("least < last")
-    shared = edges.join(least, "edge").where("least < source").groupBy("gram", "path").agg(F.collect_list("at").alias("shared"))
+    # An edge of a common passage is part of many paths, so its rows are dealt among several tasks.
+    edges = sources.select("gram", "path", "source", F.posexplode("edges").alias("at", "edge")).withColumn("salt", F.pmod("path", F.lit(SALTS)))
+    least = edges.groupBy("edge").agg(F.min("source").alias("least"), F.max("source").alias("last")).where("least < last").withColumn(
+        "salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    shared = edges.join(least, ["edge", "salt"]).where("least < source").groupBy("gram", "path").agg(F.collect_list("at").alias("shared"))
     known = sources.drop("edges").join(shared, ["gram", "path"], "left")
     later = F.col("doc_id") > F.col("source")
     repeats = found.join(known, ["gram", "path"]).where(later | F.col("shared").isNotNull()).groupBy("doc_id").agg(F.collect_list(F.struct(

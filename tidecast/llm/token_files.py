@@ -30,8 +30,11 @@ SHARD_BYTES = 4 << 20
 SHARDS_PER_FILE = 2
 #: One remembered place in the high part for so many numbers.
 SELECT_STEP = 64
-#: Encoded words a worker keeps between batches.
-KEPT_WORDS = 400_000
+#: Encoded pieces a worker keeps between batches, and the longest of them.
+KEPT_PIECES = 500_000
+KEPT_LENGTH = 40
+#: Texts are encoded in slices of about this many bytes.
+SLICE_BYTES = 8 << 20
 
 
 class EliasFano:
@@ -93,30 +96,56 @@ def _tokenizer(definition: str):
     return tokenizer, {}
 
 
+#: Byte-level vocabularies write visible Latin-1 characters as they are and the other bytes, in order, as U+0100 and on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_ALPHABET = {byte: byte if byte in _VISIBLE else 256 + sum(x not in _VISIBLE for x in range(byte)) for byte in range(256)}
+#: Signs that often follow a word; a run of them is a word of its own.
+SIGNS = ".,;:!?"
+
+
 def encode(texts: pa.Array, definition: str, width: int) -> list[bytes]:
     """Ids of each text under a byte-level tokenizer, ``width`` bytes each; a null text has none."""
     tokenizer, kept = _tokenizer(definition)
-    kind, out = f"<u{width}", []
-    for part in slices(texts):
+    as_bytes, out = _id_bytes(definition, width), []
+
+    def word(text: str) -> bytes:
+        """A whole word needs the merges alone."""
+        found = kept.get(text)
+        if found is None:
+            letters = text.encode().decode("latin-1").translate(_ALPHABET)
+            found = kept[text] = b"".join([as_bytes[x.id] for x in tokenizer.model.tokenize(letters)])
+        return found
+
+    for part in slices(texts, SLICE_BYTES):
         pieces = Pieces(part)
-        words = pieces.words()
-        if len(kept) > KEPT_WORDS:
-            kept.clear()
-        other = []
-        for word in {word: None for found in words for word in found if word not in kept}:
-            if word.isascii() and word[word[0] == " " :].isalpha():
-                # The merges alone; the byte-level alphabet writes a space as this letter.
-                kept[word] = np.array([x.id for x in tokenizer.model.tokenize(word.replace(" ", "\u0120"))], dtype=kind).tobytes()
+        found, other = [kept.get(x) for x in pieces.strings], []
+        for i in [i for i, x in enumerate(found) if x is None]:
+            piece = pieces.strings[i]
+            stem = piece.rstrip(SIGNS)
+            if stem[stem[:1] == " " :].isalpha():
+                found[i] = word(stem) if stem == piece else word(stem) + word(piece[len(stem) :])
             else:
-                other.append(word)
-        for i in range(0, len(other), 10_000):
-            some = other[i : i + 10_000]
-            for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                kept[word] = np.array(found.ids, dtype=kind).tobytes()
-        out += pieces.join([kept[found[0]] if len(found) == 1 else b"".join([kept[word] for word in found]) for found in words])
+                other.append(i)
+        for first in range(0, len(other), 10_000):
+            some = other[first : first + 10_000]
+            for i, x in zip(some, tokenizer.encode_batch_fast([pieces.strings[i] for i in some], add_special_tokens=False)):
+                found[i] = b"".join([as_bytes[x] for x in x.ids])
+                if len(pieces.strings[i]) <= KEPT_LENGTH:
+                    kept[pieces.strings[i]] = found[i]
+        if len(kept) > KEPT_PIECES:
+            # What these texts use is what the next ones need most.
+            used = {x: kept[x] for x in pieces.strings if x in kept}
+            kept.clear()
+            kept.update(used)
+        out += pieces.join(found)
     return out
 
 
+@lru_cache(maxsize=2)
+def _id_bytes(definition: str, width: int) -> list[bytes]:
+    return [i.to_bytes(width, "little") for i in range(_tokenizer(definition)[0].get_vocab_size())]
+
+
 def id_width(definition: str) -> int:
     """Bytes that hold every id of a tokenizer."""
     return 2 if _tokenizer(definition)[0].get_vocab_size() <= 1 << 16 else 4
