@@ -128,3 +128,25 @@ def test_monthly_forecasts(spark, tmp_path):
     key = lambda r: (r["unique_id"], r["step"])
     assert [r["y_hat"] for r in sorted(one, key=key)] == [r["y_hat"] for r in sorted(two, key=key)]
     assert {r["y"] for r in one} != {r["y"] for r in two}
+
+
+def test_regression_matches_least_squares(spark):
+    import numpy as np
+
+    from tidecast.operators import regression
+
+    rng = np.random.default_rng(2)
+    days = [dt.date(2019, 3, 1) + dt.timedelta(days=i) for i in range(500)]
+    y = [100 + 0.1 * i + 20 * (d.weekday() == 6) + 9 * math.sin(i / 58) + rng.normal() for i, d in enumerate(days)]
+    panel = spark.createDataFrame([(k, d, float(v * n)) for k, n in (("A", 1), ("B", 3)) for d, v in zip(days, y)] + [("C", days[0], 5.0)],
+                                  "unique_id string, ds date, y double")
+    weights = {r["unique_id"]: np.array(r["weights"]) for r in regression.fit(panel).collect()}
+    u = np.array([(d - dt.date(2018, 1, 1)).days / 365.25 for d in days])
+    x = np.column_stack([np.ones(500), u, *[[d.isoweekday() % 7 == k for d in days] for k in range(7)], np.sin(2 * np.pi * u), np.cos(2 * np.pi * u)])
+    # The penalty as ten more rows of a plain least-squares problem.
+    more = np.vstack([x, np.eye(11)[1:]])
+    assert np.allclose(weights["A"], np.linalg.lstsq(more, np.append(y, np.zeros(10)), rcond=None)[0], atol=1e-6)
+    assert np.allclose(weights["B"], 3 * weights["A"], atol=1e-6)
+    ahead = spark.createDataFrame([("A", 1, days[7]), ("C", 1, days[0])], "unique_id string, step int, ds date")
+    found = {r["unique_id"]: r["y_hat"] for r in regression.forecast(regression.fit(panel), ahead).collect()}
+    assert found["A"] == pytest.approx(x[7] @ weights["A"]) and found["C"] == pytest.approx(5.0)

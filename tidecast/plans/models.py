@@ -48,8 +48,9 @@ def step_model_score(spark: SparkSession, root: str, w: int = STEP_WINDOW, epoch
 
 
 def train_step_job(spark: SparkSession, root: str, w: int = STEP_WINDOW, epochs: int = STEP_EPOCHS) -> DataFrame:
-    """Window, split, scale, batch, train, save, validate; logs per-epoch losses as run results."""
-    model, _, path = _step_run(spark, root, w, epochs)
+    """Window, split, scale, batch, train, save, validate; logs per-epoch losses and scores as run results."""
+    model, scaled, path = _step_run(spark, root, w, epochs)
+    STEP.score(model, scaled).write.parquet(f"{path}/scores")
     history = _history(spark, model.history, True)
     metrics = history.select(
         F.lit("step").alias("run_id"), F.explode(F.array(

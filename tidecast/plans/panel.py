@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tidecast.operators import ordering, splits
 from tidecast.operators.horizon import infer_horizon as horizon_of
-from tidecast.plans.common import END, CUTOFF, START, labelled_panel, panel, raw, with_panel
+from tidecast.plans.common import END, CUTOFF, START, labelled_panel, panel, raw, reused, with_panel
 from tidecast.session import new_location
+from tidecast.sources import coverage
 from tidecast.sources import quotes as Q
 from tidecast.sources import schemas, store
 from tidecast.functions.symbols import bare_symbol, vendor_ticker as ticker_of
@@ -316,3 +317,26 @@ PANEL_CHANGES_SQL = with_panel("""
 SELECT p.unique_id, p.ds, CASE WHEN e.y IS NULL THEN 'added' ELSE 'restated' END AS change, e.y AS y_before, p.y AS y_after
 FROM panel p LEFT JOIN earlier e ON e.unique_id = p.unique_id AND e.ds = p.ds WHERE e.y IS DISTINCT FROM p.y
 """)
+
+
+def plan_downloads(spark: SparkSession, root: str) -> DataFrame:
+    """The date ranges to request from the vendor so that every listed series becomes complete."""
+    return coverage.missing_ranges(reused(panel(spark, root)), raw(spark, root, "symbols"))
+
+
+PLAN_DOWNLOADS_SQL = with_panel(f"""
+, ranges AS (SELECT unique_id, min(ds) AS lo, max(ds) AS hi FROM panel GROUP BY unique_id),
+market AS (
+  SELECT d.ds FROM (SELECT ds, count(*) AS held FROM panel GROUP BY ds) d
+  JOIN ranges r ON d.ds BETWEEN r.lo AND r.hi GROUP BY d.ds, d.held HAVING 2 * d.held >= count(*)),
+listed AS (
+  SELECT {BARE_SYMBOL_SQL} AS unique_id, {BARE_SYMBOL_SQL} || coalesce(vendor_suffix, '') AS ticker, listed_on, delisted_on
+  FROM symbols QUALIFY row_number() OVER (PARTITION BY {BARE_SYMBOL_SQL} ORDER BY symbol_id) = 1),
+needed AS (
+  SELECT l.unique_id, l.ticker, m.ds, p.y IS NOT NULL AS held,
+         count(p.y) OVER (PARTITION BY l.unique_id ORDER BY m.ds) AS run
+  FROM listed l JOIN market m ON m.ds >= l.listed_on AND (l.delisted_on IS NULL OR m.ds < l.delisted_on)
+  LEFT JOIN panel p ON p.unique_id = l.unique_id AND p.ds = m.ds)
+SELECT unique_id, ticker, min(ds) AS range_start, max(ds) + 1 AS range_end, count(*) AS n_days
+FROM needed WHERE NOT held GROUP BY unique_id, ticker, run
+""")
