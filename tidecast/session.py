@@ -94,5 +94,6 @@ def release_shuffles(spark: SparkSession) -> None:
     """
     import gc
 
+    spark.range(1).collect()  # Spark holds on to the plan of its latest query
     gc.collect()
     spark.sparkContext._jvm.System.gc()
