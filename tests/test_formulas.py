@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,6 +68,15 @@ def test_minmax_windows_position_wise(spark):
     assert sorted(r["x"] for r in back) == [[1.0, 5.0], [3.0, 5.0]]
 
 
+def test_minmax_bounds_without_windows(spark):
+    rng = random.Random(5)
+    p = panel_of(spark, {f"S{n}": [rng.randrange(-50, 50) for _ in range(n)] for n in (1, 3, 4, 5, 6, 9, 20)})
+    p = p.withColumn("y", F.when(F.col("y") % 7 != 0, F.col("y")))
+    for w in (1, 4, 8, 19, 30):
+        expected = scaling.fit_minmax_positions(windows.sliding_windows(p, w))
+        assert sorted(map(tuple, scaling.fit_minmax_windows(p, w).collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_minmax_target_round_trip(spark):
     df = spark.createDataFrame([(2.0,), (4.0,), (10.0,)], "target double")
     stats = scaling.fit_minmax(df)

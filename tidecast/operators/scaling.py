@@ -8,9 +8,11 @@ subqueries (per-position ones as arrays whose length is the window length).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidecast.operators.series import by_series
+
 
 def fit_minmax_positions(train_samples: DataFrame, column: str = "x") -> DataFrame:
     """``(pos, lo, hi)``: min and max of each window position over training samples."""
@@ -18,6 +20,24 @@ def fit_minmax_positions(train_samples: DataFrame, column: str = "x") -> DataFra
     return exploded.groupBy("pos").agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"))
 
 
+def fit_minmax_windows(train: DataFrame, w: int) -> DataFrame:
+    """``fit_minmax_positions`` of all windows of ``w`` values in ``train``, without building them.
+
+    ``train`` holds the panel rows up to the last training day. A row stands in the windows
+    after it, at every position from ``_first`` to ``_last``: at all of them but near the ends
+    of its series. Rows with the same range are reduced together, so that the positions of a
+    few thousand ranges are unfolded rather than those of every window.
+    """
+    row = F.row_number().over(by_series())
+    ranked = train.select("y", row.alias("_row"), F.count("*").over(by_series().rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)).alias("_rows"))
+    served = ranked.select("y", F.greatest(F.col("_row") - F.col("_rows") + w, F.lit(0)).cast("int").alias("_first"),
+                           F.least(F.col("_row") - 1, F.lit(w - 1)).cast("int").alias("_last"))
+    ranges = served.filter("_first <= _last").groupBy("_first", "_last").agg(F.min("y").alias("lo"), F.max("y").alias("hi"))
+    return ranges.select(F.explode(F.sequence("_first", "_last")).alias("pos"), "lo", "hi").groupBy("pos").agg(
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+
+
 def _with_stat_arrays(samples: DataFrame, stats: DataFrame) -> DataFrame:
     """``samples`` plus ``_lo`` and ``_hi``: the per-position bounds as arrays, from scalar subqueries."""
     ordered = F.sort_array(F.collect_list(F.struct("pos", "lo", "hi")))
