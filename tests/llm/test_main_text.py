@@ -1,6 +1,7 @@
 """Page blocks, gradients and held-out pages. The pages are made up for the test."""
 
 import random
+import time
 
 import numpy as np
 
@@ -25,6 +26,28 @@ def test_blocks():
     assert main_text.read_blocks(None) == main_text.read_blocks(" <p> </p>") == []
 
 
+def test_unclosed_markup_is_read_once():
+    for part in ("<a x ", "<p class='", '<i "', "<!x ", "<script ", "<!-- ", "<div>", "<li><b>x", "</p "):
+        started = time.monotonic()
+        main_text.read_blocks("<p>start</p>" + part * (1_000_000 // len(part)))
+        assert time.monotonic() - started < 10, part
+    assert [x for _, x, _ in main_text.read_blocks("""<p class=a">it's<p title="a>b" id = 'c>'>d<p e""")] == ["it's", "d"]
+
+
+def test_long_pages_are_padded_alone():
+    pages = [np.zeros((n, 1)) for n in (1, 2, 3, main_text.TOGETHER, 5, 2 * main_text.TOGETHER)]
+    assert list(main_text._groups(list(range(6)), pages, 2)) == [[0, 1], [2], [3], [4], [5]]
+
+
+def test_pages_without_an_article_element(spark):
+    rng = random.Random(8)
+    pages = [page(rng, "div") for _ in range(150)]
+    table = spark.createDataFrame([*enumerate(pages)], "page_id long, html string")
+    got = [r.text for r in main_text.extract(table).orderBy("page_id").collect()]
+    assert sum(a == truth(b) for a, b in zip(got, pages)) >= 145
+    assert all("©" not in x for x in got)
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     x, mask = main_text._padded([rng.normal(size=(n, main_text.INPUTS)) for n in (4, 2)])

@@ -11,6 +11,8 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,9 +23,11 @@ from pyspark.sql import functions as F
 from tidecast.llm import spans
 from tidecast.session import ship_package
 
+#: A tag, comment or part without text. As in browsers, what is not closed runs to the end of the page,
+#: and a quote opens a value only after an equals sign; so no part of a page is read twice.
 TAG = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg)\b[^>]*+(?:>|\Z).*?(?:</\1\s*>|\Z)"
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))|[^>])*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S | re.I)
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Tags within a line of text; every other tag ends the block before it.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -39,27 +43,37 @@ INPUTS = PATH_PLACES + WORD_PLACES + 3
 HIDDEN = 16
 #: Most pages that the labeller learns from.
 TRAINING_PAGES = 400
+#: Most blocks that advance together, with their padding; a longer page goes alone.
+TOGETHER = 200_000
 
 
-def read_blocks(page: str | None) -> list[tuple[tuple[str, ...], str, float]]:
+def read_blocks(page: str | None) -> list[tuple[frozenset[str], str, float]]:
     """(names on the tag path, text, share of linked characters) of each leaf text in page order."""
-    found, text, stack, at, linked = [], [], [], 0, 0
+    found, text, at, linked = [], [], 0, 0
+    stack: list[tuple[str, frozenset[str]]] = [("", frozenset())]
+    n_open: Counter[str] = Counter()
     page = page or ""
 
     def add(piece: str) -> None:
         nonlocal linked
         text.append(piece)
-        linked += len(piece) * any(tag == "a" for tag, _ in stack)
+        linked += len(piece) * (n_open["a"] > 0)
 
     def flush() -> None:
         nonlocal linked
         whole = "".join(text)
         clean = " ".join(html.unescape(whole).split())
         if clean:
-            found.append((tuple(name for tag, names in stack if tag not in INLINE for name in names), clean, linked / len(whole)))
+            found.append((stack[-1][1], clean, linked / len(whole)))
         text.clear()
         linked = 0
 
+    def close(tag: str) -> None:
+        name = None
+        while name != tag:
+            name = stack.pop()[0]
+            n_open[name] -= 1
+
     for match in TAG.finditer(page):
         add(page[at : match.start()])
         at = match.end()
@@ -71,28 +85,29 @@ def read_blocks(page: str | None) -> list[tuple[tuple[str, ...], str, float]]:
         elif tag in ("br", "img"):
             add(" ")
         if match[2]:
-            if any(tag == name for name, _ in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            if n_open[tag]:
+                close(tag)
         elif tag not in VOID and not match[4].rstrip().endswith("/"):
-            if tag in OPTIONAL:
-                open_tags = [name for name, _ in stack]
-                if tag in open_tags and not set(open_tags[len(open_tags) - open_tags[::-1].index(tag) :]) - INLINE:
-                    while stack.pop()[0] != tag:
-                        pass
-            marks = " ".join(a or b or c for a, b, c in MARKS.findall(match[4])) if match[4] else ""
-            stack.append((tag, (tag, *re.split(r"[\s_-]+", marks.lower())) if marks else (tag,)))
+            if tag in OPTIONAL and n_open[tag] and next(name for name, _ in reversed(stack) if name not in INLINE) == tag:
+                close(tag)
+            path = stack[-1][1]
+            if tag not in INLINE:
+                marks = " ".join(a or b or c for a, b, c in MARKS.findall(match[4])) if match[4] else ""
+                names = {tag, *re.split(r"[\s_-]+", marks.lower())} if marks else {tag}
+                path = path if names <= path else path | names
+            stack.append((tag, path))
+            n_open[tag] += 1
     add(page[at:])
     flush()
     return found
 
 
 @lru_cache(maxsize=100_000)
-def _places(path: tuple[str, ...]) -> tuple[int, ...]:
+def _places(path: frozenset[str]) -> tuple[int, ...]:
     return tuple(zlib.crc32(name.encode()) % PATH_PLACES for name in path)
 
 
-def features(blocks: list[tuple[tuple[str, ...], str, float]]) -> np.ndarray:
+def features(blocks: list[tuple[frozenset[str], str, float]]) -> np.ndarray:
     """One row of INPUTS numbers per block: hashed path, hashed words, length, linked share and end sign."""
     out = np.zeros((len(blocks), INPUTS), dtype=np.float32)
     for i, (path, text, linked) in enumerate(blocks):
@@ -156,13 +171,25 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, mask
 
 
+def _groups(order: list[int], pages: list[np.ndarray], most: int) -> Iterator[list[int]]:
+    """``order`` in runs of at most ``most`` pages that hold at most TOGETHER blocks when padded."""
+    some, longest = [], 0
+    for i in order:
+        longest = max(longest, len(pages[i]))
+        if some and (len(some) == most or longest * (len(some) + 1) > TOGETHER):
+            yield some
+            some, longest = [], len(pages[i])
+        some.append(i)
+    if some:
+        yield some
+
+
 def label(pages: list[np.ndarray], model: list[np.ndarray], together: int = 256) -> list[np.ndarray]:
     """Chance of each block of each page to be article text."""
     order = sorted((i for i in range(len(pages)) if len(pages[i])), key=lambda i: len(pages[i]))
     out = [np.empty(0)] * len(pages)
     ahead, behind, last = model
-    for start in range(0, len(order), together):
-        some = order[start : start + together]
+    for some in _groups(order, pages, together):
         x, mask = _padded([pages[i] for i in some])
         states = np.concatenate([_run(x, mask, ahead), _run(x[::-1], mask[::-1], behind)[::-1]], axis=2)
         chance = _sigmoid(states @ last[:-1] + last[-1])[:, :, 0]
@@ -180,8 +207,7 @@ def train(pages: list[np.ndarray], labels: list[np.ndarray], epochs: int = 12, b
     used = [i for i in range(len(pages)) if len(pages[i])]
     for _ in range(epochs):
         rng.shuffle(used)
-        for start in range(0, len(used), batch):
-            some = used[start : start + batch]
+        for some in _groups(used, pages, batch):
             x, mask = _padded([pages[i] for i in some])
             y = np.zeros(mask.shape, dtype=np.float32)
             for column, i in enumerate(some):
@@ -200,15 +226,27 @@ def train(pages: list[np.ndarray], labels: list[np.ndarray], epochs: int = 12, b
     return model
 
 
-def marked(blocks: list[tuple[tuple[str, ...], str, float]]) -> np.ndarray:
-    """Labels by a page's own markup: inside an article, and in no part that stands apart."""
-    return np.array([bool(ARTICLE & set(path)) and not APART & set(path) for path, _, _ in blocks], dtype=np.float32)
+def marked(blocks: list[tuple[frozenset[str], str, float]]) -> np.ndarray:
+    """Labels by a page's own markup: inside an article, if it has one, and in no part that stands apart."""
+    article = any(ARTICLE & path for path, _, _ in blocks)
+    return np.array([bool(ARTICLE & path or not article) and not APART & path for path, _, _ in blocks], dtype=np.float32)
 
 
 def learn(pages: DataFrame, most: int = TRAINING_PAGES) -> list[np.ndarray]:
-    """A labeller from at most ``most`` pages with an article element, chosen by the hash of their html."""
-    some = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]")).select("html").orderBy(F.xxhash64("html"), "html").limit(most)
-    blocks = [read_blocks(row.html) for row in some.collect()]
+    """A labeller from at most ``most`` different pages with an article element, those of the least hashes.
+
+    Where no page has one, all pages can be chosen, and their article is what stands in no
+    menu, footer or other part that never belongs to it.
+    """
+    hashed = pages.where("html != ''").select("html", F.xxhash64("html").alias("hash"))
+    with_article = hashed.where(F.col("html").rlike("(?i)<(article|main)[ >]"))
+    for source in (with_article, hashed):
+        # Only the chosen pages leave their tasks, not the candidates of every task.
+        chosen = [row.hash for row in source.select("hash").distinct().orderBy("hash").limit(most).collect()]
+        if chosen:
+            break
+    some = source.where(F.col("hash").isin(chosen)).groupBy("hash").agg(F.min("html").alias("html")).orderBy("hash")
+    blocks = [read_blocks(row.html) for row in some.collect()] if chosen else []
     return train([features(x) for x in blocks], [marked(x) for x in blocks])
 
 
