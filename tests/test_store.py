@@ -1,11 +1,13 @@
 """The store, the resumable load, the stream and the fetcher source."""
 
 import datetime as dt
+import os
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tidecast.session import Steps
 from tidecast.sources import quotes as Q
 from tidecast.sources import restart, store, vendor
 from tidecast.sources.tables import load
@@ -137,3 +139,16 @@ def test_empty_series_keys_survive_the_store(spark, tmp_path):
     for _ in range(2):
         store.append_skip_existing(rows, path)
     assert [r[0] for r in _rows(store.scan(spark, path))] == ["", "A"]
+
+
+def test_steps_hold_only_the_latest_table(spark):
+    steps = Steps(spark, "doubled")
+    rows = steps.keep(spark.range(3))
+    for _ in range(3):
+        rows = steps.keep(rows.select((F.col("id") * 2).alias("id")))
+    assert sorted(r.id for r in rows.collect()) == [0, 8, 16]
+    folder = steps.folder.removeprefix("file:")
+    assert os.listdir(folder) == ["step-3"]
+    assert steps.keep(rows.where("false")).collect() == []
+    steps.end()
+    assert os.listdir(folder) == []

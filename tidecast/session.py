@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "tidecast.store.dir"
 
@@ -60,6 +60,36 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{store_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+class Steps:
+    """Tables that a job hands from one of its steps to the next, in a new folder of their own.
+
+    Each is on shared storage, so a lost executor costs one step at most, and is removed once
+    the next one is written, so that a job of many rounds holds the table of one. A step
+    is computed once, where ``checkpoint`` computes what follows its last shuffle twice.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder, self.count = spark, new_location(spark, name), 0
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """``rows`` written and read back. What was kept before can no longer be read."""
+        rows.write.parquet(f"{self.folder}/step-{self.count}")
+        self.count += 1
+        if self.count > 1:
+            self._remove(self.count - 2)
+        return self.spark.read.schema(rows.schema).parquet(f"{self.folder}/step-{self.count - 1}")
+
+    def end(self) -> None:
+        """Remove the last table too."""
+        if self.count:
+            self._remove(self.count - 1)
+
+    def _remove(self, step: int) -> None:
+        sc = self.spark.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/step-{step}")
+        path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
+
+
 _SHIPPED: set = set()
 
 
