@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.session import checkpoint_dir, release_shuffles
+from tidecast.session import Steps, release_shuffles
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -15,15 +15,15 @@ def components(edges: DataFrame) -> DataFrame:
     larger neighbours, then the smaller ones, until all edges of a component meet in
     one root. The number of rounds grows with the logarithm of the longest path.
     No step gathers the neighbours of a node: a hub with a third of all edges is a
-    partial minimum and a join that Spark can split. Each round is checkpointed, so a
+    partial minimum and a join that Spark can split. Each round is written, so a
     lost executor costs one round at most.
     """
-    checkpoint_dir(edges.sparkSession)
-    pairs = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
+    steps = Steps(edges.sparkSession, "components")
+    pairs = steps.keep(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
     release_shuffles(edges.sparkSession)
     before = None
     while True:
-        pairs = _small(_large(pairs)).checkpoint()
+        pairs = steps.keep(_small(_large(pairs)))
         state = tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if state == before:
             break

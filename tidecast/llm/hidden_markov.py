@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.session import checkpoint_dir, release_shuffles, ship_package
+from tidecast.session import Steps, checkpoint_dir, release_shuffles, ship_package
 
 STATES = 6
 ROUNDS = 5
@@ -168,12 +168,18 @@ def _first_guess(states: int):
 
 
 def _add_up(states: int):
-    """Expected counts of a group's words over all blocks, for each block that holds them."""
+    """Expected counts of a group's words over all blocks, for each block that holds them.
+
+    Blocks send all states but the last, which has what is left of a word's count.
+    """
     def add(links: pa.Table, found: pa.Table) -> pa.Table:
         places = dict(zip(links["block"].to_pylist(), [np.frombuffer(x, "<u4") for x in links["places"].to_pylist()]))
         total = np.zeros((max(int(x.max()) for x in places.values()) + 1, states))
         for block, x in sorted(zip(found["block"].to_pylist(), found["expected"].to_pylist())):
-            total[places[block]] += np.frombuffer(x, "<f4").reshape(-1, states)
+            total[places[block], :-1] += np.frombuffer(x, "<f4").reshape(len(places[block]), states - 1)
+        for block, x in zip(links["block"].to_pylist(), links["totals"].to_pylist()):
+            total[places[block], -1] = np.frombuffer(x, "<i8")
+        total[:, -1] = np.maximum(total[:, -1] - total[:, :-1].sum(axis=1), 0)
         return pa.table({"group": links["group"], "block": links["block"], "expected": [total[x].astype("<f4").tobytes() for x in places.values()]})
     return add
 
@@ -201,6 +207,7 @@ def fit(blocks: DataFrame, links: DataFrame, groups: int, n: int, v: int, states
     sizes = np.full(states, n / states)
     expected = links.select("group", "block", "places", "totals").groupBy("group").applyInArrow(_first_guess(states), EXPECTED)
     texts = blocks.select("block", "training", "lengths", "tokens", "hashes").groupBy("block")
+    steps = Steps(blocks.sparkSession, "expected-counts")
     for _ in range(rounds):
         def count(block: pa.Table, parts: pa.Table, *, start=start, move=move, sizes=sizes) -> pa.Table:
             row = block.to_pylist()[0]
@@ -209,13 +216,13 @@ def fit(blocks: DataFrame, links: DataFrame, groups: int, n: int, v: int, states
             for sequences, filled in _pieces(row):
                 for total, x in zip((started, moved, emitted), expected_counts(sequences, filled, start, move, emit)):
                     total += x
-            by_word, found = emitted.T.astype("<f4"), list(_slices(row["hashes"], groups))
+            by_word, found = emitted.T[:, :-1].astype("<f4"), list(_slices(row["hashes"], groups))
             sums = np.concatenate([started, moved.ravel(), emitted.sum(axis=1)]).tolist()
             return pa.table({"group": [g for g, _, _ in found], "block": [row["block"]] * len(found),
                              "expected": [by_word[a:b].tobytes() for _, a, b in found],
                              "sums": pa.array([sums] + [[]] * (len(found) - 1), pa.list_(pa.float64()))})
 
-        counted = texts.cogroup(expected.groupBy("block")).applyInArrow(count, f"{EXPECTED}, sums array<double>").checkpoint()
+        counted = steps.keep(texts.cogroup(expected.groupBy("block")).applyInArrow(count, f"{EXPECTED}, sums array<double>"))
         found = np.zeros(2 * states + states**2)
         # As many rows as the small tables have cells, whatever the corpus.
         for place, x in counted.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col")).collect():
@@ -224,12 +231,10 @@ def fit(blocks: DataFrame, links: DataFrame, groups: int, n: int, v: int, states
         start = (started + 1) / (started + 1).sum()
         move = moved.reshape(move.shape) + 1
         move /= move.sum(axis=1, keepdims=True)
-        expected = links.select("group", "block", "places").groupBy("group").cogroup(
+        expected = links.select("group", "block", "places", "totals").groupBy("group").cogroup(
             counted.select("group", "block", "expected").groupBy("group")).applyInArrow(_add_up(states), EXPECTED)
-        # A lost executor costs one round at most, and disks hold the shuffles of one or two.
-        del counted
-        release_shuffles(blocks.sparkSession)
-    return start, move, sizes, expected.checkpoint()
+        release_shuffles(blocks.sparkSession)  # disks hold those of one round or two
+    return start, move, sizes, steps.keep(expected)
 
 
 def score(docs: DataFrame, training: Column, states: int = STATES, rounds: int = ROUNDS) -> DataFrame:
@@ -242,10 +247,11 @@ def score(docs: DataFrame, training: Column, states: int = STATES, rounds: int =
     spark = docs.sparkSession
     ship_package(spark)
     checkpoint_dir(spark)
-    blocks = _placed(docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training")).mapInArrow(
-        _encode, "block long, doc_ids array<long>, training array<boolean>, lengths array<long>, tokens binary, hashes binary, words array<string>, counts array<long>"
-    ), "block")
-    groups = -(-(blocks.agg(F.sum(F.size("words"))).first()[0] or 1) // GROUP_ENTRIES)
+    steps = Steps(spark, "encoded-texts")
+    encoded = steps.keep(docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training")).mapInArrow(
+        _encode, "block long, doc_ids array<long>, training array<boolean>, lengths array<long>, tokens binary, hashes binary, words array<string>, counts array<long>"))
+    blocks = _placed(encoded.drop("words", "counts"), "block")
+    groups = -(-(encoded.agg(F.sum(F.size("words"))).first()[0] or 1) // GROUP_ENTRIES)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -255,9 +261,10 @@ def score(docs: DataFrame, training: Column, states: int = STATES, rounds: int =
                     yield pa.record_batch({"group": [group], "block": [block], "words": pa.array([words[a:b].to_pylist()], pa.list_(pa.string())),
                                            "counts": pa.array([counts[a:b].to_pylist()], pa.list_(pa.int64()))})
 
-    links = _placed(blocks.select("block", "hashes", "words", "counts").mapInArrow(deal, "group long, block long, words array<string>, counts array<long>").groupBy(
+    links = _placed(encoded.select("block", "hashes", "words", "counts").mapInArrow(deal, "group long, block long, words array<string>, counts array<long>").groupBy(
         "group").applyInArrow(_link, "group long, block long, places binary, totals binary, n long, v long"), "group")
     n, v = (int(x or 0) for x in links.agg(F.sum("n"), F.sum("v")).first())
+    steps.end()  # the words are needed no more
     release_shuffles(spark)
     start, move, sizes, expected = fit(blocks, links, groups, n, v, states, rounds)
 

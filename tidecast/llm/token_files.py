@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidecast.llm.pieces import Pieces, slices
-from tidecast.session import checkpoint_dir, ship_package
+from tidecast.session import Steps, ship_package
 
 MAGIC = b"TCTOKENS"
 HEADER = struct.Struct("<8sqqqqqq")  # magic, ids, bytes an id, documents without doc_id, least doc_id, bytes of both lists
@@ -223,7 +223,6 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int)
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) per document; start counts the ids of all documents before it."""
     ship_package(spark)
-    checkpoint_dir(spark)
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -236,8 +235,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     before += len(shard.ids)
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    found = files.mapInArrow(documents, "file string, doc_id long, start long, n_tokens long, ids_crc32 long").checkpoint()
-    # One row per file; names follow the order of the documents.
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    totals = found.groupBy("file").agg(F.sum("n_tokens").alias("n")).select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    found = Steps(spark, "token-index").keep(files.mapInArrow(documents, "file string, doc_id long, start long, n_tokens long, ids_crc32 long"))
+    # One row per file, in the order of the documents; names tell files apart that hold one doc_id only.
+    earlier = Window.orderBy("first", "last", "file").rowsBetween(Window.unboundedPreceding, -1)
+    totals = found.groupBy("file").agg(F.sum("n_tokens").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     return found.join(totals, "file").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
