@@ -145,10 +145,17 @@ def linked(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
     """For each set the place of the first set that links connect it with."""
     n = len(sets)
     sizes = np.array([len(x) for x in sets])
-    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    holder = np.repeat(np.arange(n), sizes)
-    holders = holder[np.argsort(codes, kind="stable")]
-    starts = np.concatenate([[0], np.cumsum(np.bincount(codes, minlength=len(values)))])
+    # One sort gives the lists, and large arrays go as soon as they are used: groups can fill a task's memory.
+    shingles = np.concatenate(sets)
+    order = np.argsort(shingles, kind="stable")
+    shingles = shingles[order]
+    first = np.concatenate([[True], shingles[1:] != shingles[:-1]])
+    del shingles
+    starts = np.append(np.flatnonzero(first), len(first))
+    codes = np.empty(len(first), dtype=np.int32)
+    codes[order] = np.cumsum(first, dtype=np.int32) - 1
+    holders = np.repeat(np.arange(n, dtype=np.int32), sizes)[order]
+    del order, first
     codes = np.split(codes, np.cumsum(sizes)[:-1])
 
     def overlaps(shingles: np.ndarray) -> np.ndarray:
