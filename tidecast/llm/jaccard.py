@@ -37,7 +37,7 @@ from tidecast.session import new_location, ship_package
 SHINGLE = 3
 PERCENT = 90
 #: Sets of a group that one task compares; more are dealt into slots of half as many.
-GROUP_SETS = 4000
+GROUP_SETS = 3000
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> list[np.ndarray]:
