@@ -56,5 +56,11 @@ def test_odd_rows(spark, odd_texts):
     assert want and found(spark, rows, 4, 2000) == want
 
 
+def test_words_that_name_languages(spark):
+    rows = [(i, lang, text, 0) for i, (lang, text) in enumerate([("de", "der en, der en. en"), ("en", "the de, the de. de de")] * 4)]
+    want = plain(rows, 4, 10)
+    assert {r[2] for r in want} == {"der en", "the de", "de de"} and found(spark, rows, 4, 10) == want
+
+
 def test_empty_table(spark):
     assert found(spark, [], 2, 5) == []

@@ -63,10 +63,10 @@ class Grams:
 
 
 def lang_codes(langs: pa.Array) -> np.ndarray:
-    """A hash of each text's language."""
+    """A hash of each text's language, unlike that of an equal word: ``en`` in German texts is not ``de`` in English ones."""
     codes = np.zeros(len(langs), dtype=np.uint64)
     for block in spans.blocks(langs):
-        codes[block.first : block.first + len(block)] = block.hashes(block.bounds[:-1], block.bounds[1:], spans.BYTE_CODES)
+        codes[block.first : block.first + len(block)] = spans.mix(block.hashes(block.bounds[:-1], block.bounds[1:], spans.BYTE_CODES))
     return codes
 
 
