@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,6 +123,18 @@ def test_nested_windows(spark):
     assert [(r["x"], r["target"]) for r in got] == [([[1, 2], [2, 3]], [3, 4]), ([[2, 3], [3, 4]], [4, 5])]
 
 
+def test_nested_windows_are_cut_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(windows, "CUT_VALUES", 20)  # two matrices of 3 x 3
+    series = {"A": [0.1, None, 3, float("inf"), 5, 6, 7, 8, 9, 10, 11, 12], "B": list(range(20, 27)), "C": [1] * 6}
+    single = lambda v: None if v is None else float(np.float32(v))
+    want = [(k, [[single(v) for v in y[i + j : i + j + 3]] for j in range(3)], [single(v) for v in y[i + 3 : i + 6]])
+            for k, y in series.items() for i in range(len(y) - 6)]
+    rows = [(k, D(2024, 1, i + 1), None if v is None else float(v)) for k, y in series.items() for i, v in enumerate(y)]
+    panel = spark.createDataFrame(rows, "unique_id string, ds date, y double")
+    got = windows.nested_windows(panel, 3).orderBy("unique_id", "ds").collect()
+    assert [(r.unique_id, r.x, r.target) for r in got] == want
+
+
 def test_seasonal_naive_and_intervals(spark):
     p = panel_of(spark, {"A": list(range(1, 11)), "S": [1, 2, 3]})
     cal = horizon.future_calendar(p, 9)
