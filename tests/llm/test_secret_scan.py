@@ -41,3 +41,15 @@ def test_models_tell_random_strings_from_identifiers(spark):
     found = secret_scan.find_secrets(spark.createDataFrame(texts, "doc_id long, text string"), secret_scan.train(samples))
     right = found.where((F.size("secrets") == 1) == (F.col("doc_id") % 2 == 1)).count()
     assert right >= 196
+
+
+def test_training_reads_the_samples_once(spark):
+    samples = spark.createDataFrame([("Xk29vQz81LmPq07s", True), ("get_user_name_row", False)], "sample string, random boolean")
+    leaves = secret_scan.train(samples)._jdf.queryExecution().optimizedPlan().collectLeaves()
+    assert leaves.size() == 2  # the samples, and the table of all pairs
+
+
+def test_text_with_thousands_of_secrets(spark):
+    text = "é " + " ".join(f"{i:032x}" for i in range(5000))
+    found = secret_scan.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().secrets
+    assert [tuple(x) for x in found] == plain(text)

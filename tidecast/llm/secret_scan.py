@@ -7,7 +7,9 @@ the first model explains it much better than the second. Everything runs as SQL
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Pattern of each known form, and the group and length that a match must reach.
@@ -28,22 +30,33 @@ REDACTED = "[secret]"
 SPAN = "array<struct<start:int,kind:string,end:int>>"
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` and the lambdas in it read it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def matches(text: Column, kind: str, pattern: str, group: int = 0, least: int = 0) -> Column:
     """Leftmost non-overlapping matches as (start, kind, end) in code points, end exclusive.
 
     Splitting at the pattern gives the texts between matches, and so every match's place.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    held = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    lengths = F.transform(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("hit")),
-                          lambda x: F.struct(F.length(x["gap"]).alias("gap"), F.coalesce(F.length(x["hit"]), F.lit(0)).alias("hit")))
-    total = lambda part: F.aggregate(part, F.lit(0), lambda s, x: s + x["gap"] + x["hit"])
-    starts = F.transform(lengths, lambda x, i: total(F.slice(lengths, F.lit(1), i)) + x["gap"])
-    spans = F.transform(F.arrays_zip(starts.alias("start"), found.alias("hit"), held.alias("held")), lambda x: F.struct(
-        x["start"].alias("start"), F.lit(kind).alias("kind"), (x["start"] + F.length(x["hit"])).cast("int").alias("end"),
-        F.length(x["held"]).alias("held")))
-    kept = F.transform(F.filter(spans, lambda x: x["held"] >= least), lambda x: x.dropFields("held"))
-    return F.when(text.rlike(pattern), kept).otherwise(F.array()).cast(SPAN)
+    held = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
+    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("hit"), held.alias("held"))
+    span = lambda s, x: F.struct((s["at"] + F.length(x["gap"])).alias("start"), F.lit(kind).alias("kind"),
+                                 (s["at"] + F.length(x["gap"]) + F.length(x["hit"])).alias("end"))
+    # What follows the last match has no hit.
+    step = lambda s, x: F.struct(
+        (s["at"] + F.length(x["gap"]) + F.coalesce(F.length(x["hit"]), F.lit(0))).alias("at"),
+        F.when(F.length(x["held"]) >= least, F.concat(s["spans"], F.array(span(s, x)))).otherwise(s["spans"]).alias("spans"))
+    kept = F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans")), step, lambda s: s["spans"])
+    return F.when(text.rlike(pattern), kept).otherwise(F.array().cast(SPAN))
+
+
+def _pairs(letters: Column) -> Column:
+    """Each character of ``letters`` and the next one, as 128 times the first's code and the second's; one pair at least."""
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(letters) - 1, F.lit(1))),
+                       lambda i: F.ascii(F.get(letters, i - 1)) * 128 + F.ascii(F.get(letters, i)))
 
 
 def train(samples: DataFrame) -> DataFrame:
@@ -52,23 +65,19 @@ def train(samples: DataFrame) -> DataFrame:
     The ratio of b after a is at place 128 * a + b. Null samples, and characters beyond
     ASCII, teach nothing; with no samples all ratios are 0.
     """
-    letters = F.split("sample", "")
-    pairs = samples.select("random", F.explode(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(letters) - 1, F.lit(1))),
-        lambda i: F.ascii(F.get(letters, i - 1)) * 128 + F.ascii(F.get(letters, i)))).alias("pair"))
+    pairs = samples.select("random", F.explode(bind(F.split("sample", ""), _pairs)).alias("pair"))
     counts = pairs.where("pair between 0 and 16383").groupBy("pair").agg(
         F.sum(F.col("random").cast("long")).alias("r"), F.sum((~F.col("random")).cast("long")).alias("o"))
-    part = lambda place, name: counts.groupBy(F.expr(place).alias(name)).agg(
-        F.sum("r").alias(f"{name}_r"), F.sum("o").alias(f"{name}_o"))
     every = counts.sparkSession.range(128 * 128).select(
-        F.col("id").alias("pair"), F.expr("id div 128").alias("first"), F.expr("id % 128").alias("second"),
-        counts.agg(F.struct(F.sum("r").alias("r"), F.sum("o").alias("o"))).scalar().alias("all"))
-    known = every.join(counts, "pair", "left").join(part("pair div 128", "first"), "first", "left").join(
-        part("pair % 128", "second"), "second", "left")
+        F.col("id").alias("pair"), F.expr("id div 128").alias("first"), F.expr("id % 128").alias("second"))
+    # Sums over the table of all pairs, whose size is fixed, so that the samples are read once.
+    total = lambda label, *keys: F.sum(label).over(Window.partitionBy(*keys))
+    known = every.join(counts, "pair", "left").select("*", *[
+        total(label, *keys).alias(f"{name}_{label}") for label in "ro" for name, keys in (("first", ["first"]), ("second", ["second"]), ("all", []))])
     none = lambda name: F.coalesce(F.col(name), F.lit(0))
 
     def chance(label: str) -> Column:
-        alone = (none(f"second_{label}") + 0.5) / (none(f"all.{label}") + 0.5 * SIGNS)
+        alone = (none(f"second_{label}") + 0.5) / (none(f"all_{label}") + 0.5 * SIGNS)
         return (none(label) + BACKOFF * alone) / (none(f"first_{label}") + BACKOFF)
 
     rows = known.select("pair", (F.log(chance("r")) - F.log(chance("o"))).alias("ratio"))
@@ -93,20 +102,21 @@ def find_secrets(docs: DataFrame, model: DataFrame | None = None, min_ratio: flo
     text = F.coalesce("text", F.lit(""))
     model = train(labelled_runs(docs.select("text"))) if model is None else model
     known = F.concat(*[matches(text, kind, *form) for kind, form in FORMS.items()])
-    seen = docs.withColumn("secrets", F.struct(known.alias("known"), matches(text, "random", RUN).alias("runs"), model.scalar().alias("ratios")))
+    # Subqueries may not stand in lambdas, so the ratios are a column first.
+    taught = docs.withColumn("secrets", model.scalar())
+    seen = F.struct(known.alias("known"), matches(text, "random", RUN).alias("runs"))
 
-    def random(run: Column) -> Column:
-        letters = F.split(F.substring(F.col("text"), run["start"] + 1, run["end"] - run["start"]), "")
-        places = F.sequence(F.lit(1), F.greatest(F.size(letters) - 1, F.lit(1)))
-        pair = lambda i: F.ascii(F.get(letters, i - 1)) * 128 + F.ascii(F.get(letters, i))
-        ratio = F.aggregate(places, F.lit(0.0), lambda s, i: s + F.coalesce(F.get("secrets.ratios", pair(i)), F.lit(0.0)))
-        free = ~F.exists("secrets.known", lambda k: (k["start"] < run["end"]) & (run["start"] < k["end"]))
-        return free & F.exists(letters, lambda c: c.rlike("[A-Za-z]")) & (ratio >= min_ratio)
+    def random(seen: Column, run: Column) -> Column:
+        ratio = lambda letters: F.aggregate(_pairs(letters), F.lit(0.0), lambda s, pair: s + F.coalesce(F.get(F.col("secrets"), pair), F.lit(0.0)))
+        free = ~F.exists(seen["known"], lambda k: (k["start"] < run["end"]) & (run["start"] < k["end"]))
+        letters = F.substring(F.col("text"), run["start"] + 1, run["end"] - run["start"])
+        return free & letters.rlike("[A-Za-z]") & (bind(F.split(letters, ""), ratio) >= min_ratio)
 
     order = F.create_map(*[F.lit(x) for pair in zip([*FORMS, "random"], range(9)) for x in pair])
     key = lambda x: F.struct(x["start"].alias("start"), order[x["kind"]].alias("place"), x["kind"].alias("kind"), x["end"].alias("end"))
-    ordered = F.array_sort(F.transform(F.concat("secrets.known", F.filter("secrets.runs", random)), key))
-    return seen.withColumn("secrets", F.transform(ordered, lambda x: x.dropFields("place")))
+    spans = lambda seen: F.concat(seen["known"], F.filter(seen["runs"], lambda run: random(seen, run)))
+    ordered = F.array_sort(F.transform(bind(seen, spans), key))
+    return taught.withColumn("secrets", F.transform(ordered, lambda x: x.dropFields("place")))
 
 
 def redact(docs: DataFrame) -> DataFrame:
