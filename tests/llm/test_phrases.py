@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from tidecast.llm import phrases
 
 SCHEMA = "doc_id long, lang string, text string, phrase int"
@@ -64,3 +66,10 @@ def test_words_that_name_languages(spark):
 
 def test_empty_table(spark):
     assert found(spark, [], 2, 5) == []
+
+
+def test_long_batches_are_counted_in_parts():
+    texts = pa.array(["a " * 1_000_000, None, "b " * 1_500_000, "c", "d " * 1_200_000, ""])
+    batch = pa.record_batch({"doc_id": pa.array(range(6)), "text": texts})
+    parts = list(phrases.parts_of(iter([batch])))
+    assert [part["doc_id"].to_pylist() for part in parts] == [[0, 1], [2, 3], [4, 5]]

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.llm import spans
+from tidecast.llm.pieces import slices
 from tidecast.session import new_location, release_shuffles, ship_package
 
 LONGEST = 5
@@ -79,14 +80,23 @@ def _passes(known: np.ndarray, prints: np.ndarray) -> np.ndarray:
     return (known[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
 
+def parts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches`` in parts of a few megabytes of text, since the n-grams of a part take many times its size."""
+    for batch in batches:
+        first = 0
+        for texts in slices(batch["text"]):
+            yield batch.slice(first, len(texts))
+            first += len(texts)
+
+
 def _count(sizes: tuple[int, ...], known, slices: int, part: int):
-    """(fingerprint, count, one place) of the distinct n-grams of each batch whose shorter ones pass the filter ``known``.
+    """(fingerprint, count, one place) of the distinct n-grams of each part of a batch whose shorter ones pass the filter ``known``.
 
     ``part`` is the slice of all fingerprints to count.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shorter = sizes[0] - 1
-        for batch in batches:
+        for batch in parts_of(batches):
             langs, found = lang_codes(batch["lang"]), []
             for block in spans.blocks(batch["text"]):
                 grams = Grams(block, langs)
