@@ -6,7 +6,8 @@ import re
 import numpy as np
 
 from tidecast.llm.components import components
-from tidecast.llm.jaccard import keep_one_of_each, link_components, segment_count, segment_entries, size_bounds
+from tidecast.llm.jaccard import (
+    keep_one_of_each, link_components, linked, maybe_linked, segment_count, segment_entries, size_bounds, sketch)
 
 
 def plain(rows, percent=90):
@@ -86,3 +87,18 @@ def test_linked_sets_share_an_index_entry():
             kind = np.searchsorted(bounds, min(len(a), len(b)), side="right") - 1
             count = segment_count(kind, bounds, percent)
             assert np.intersect1d(segment_entries(a, count, kind), segment_entries(b, count, kind)).size
+
+
+def test_sketches_part_sets_that_only_share_a_passage_and_keep_every_link():
+    rng = np.random.default_rng(8)
+    passage = rng.integers(0, 2**63, 60, dtype=np.uint64)
+    sets = []
+    for base in range(80):
+        own = np.concatenate([rng.integers(0, 2**63, rng.integers(190, 260), dtype=np.uint64), passage])
+        sets += [np.unique(own[rng.integers(0, len(own) // 9 + 1) :]) for _ in range(1 + base % 4)]
+    sets = [sets[i] for i in rng.permutation(len(sets))]
+    for percent in (80, 90):
+        exact = linked(sets, percent)
+        found = maybe_linked([sketch(x) for x in sets], np.array([len(x) for x in sets]), percent)
+        assert all(found[i] == found[r] for i, r in enumerate(exact))
+        assert len(np.unique(found)) >= 80

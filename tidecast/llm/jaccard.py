@@ -13,11 +13,16 @@ or more; documents joined by links form a component.
    says too little, so its list also asks for the next segment, give or take a shingle.
    That loses no link: of linked sets' equal segments, one at least is followed by a
    segment with one difference or none, else there were more differences than allowed.
-3. Sets that lists of one size class connect form groups, which are small unless the
-   texts really are copies. Large groups are dealt into slots, and every two slots meet in one task.
-4. A task keeps, for the set at hand, its overlap with every set of the group. It then
-   moves on to the most similar set left and derives that set's overlaps from them:
-   only shingles that one of the two has are looked up.
+3. Sets that lists of one size class connect form groups. A passage that many documents
+   share can still connect them, so groups may grow with the corpus. They are therefore
+   compared by sketches first, a few bytes a set: a sketch holds for every bit whether an
+   odd number of shingles fall on it, so two sketches differ in no more bits than their sets
+   in shingles. Only sets that sketches leave connected go on, and these really are near copies.
+4. The texts of what is left are compared. A task keeps, for the set at hand, its overlap
+   with every set of the group. It then moves on to the most similar set left and derives
+   that set's overlaps from them: only shingles that one of the two has are looked up.
+
+Large groups are dealt into slots, and every two slots meet in one task.
 """
 
 from __future__ import annotations
@@ -38,6 +43,10 @@ SHINGLE = 3
 PERCENT = 90
 #: Sets of a group that one task compares; more are dealt into slots of half as many.
 GROUP_SETS = 3000
+#: Sketches that a task compares for each text it could: they take far less room and time.
+SKETCHES_PER_TEXT = 10
+#: Bits of the smallest sketch. Larger sets have one for each shingle, rounded up to a power of two.
+SKETCH_BITS = 256
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> list[np.ndarray]:
@@ -69,6 +78,13 @@ def set_key(shingles: np.ndarray) -> int:
     return int(spans.mix(shingles.sum(dtype=np.uint64, keepdims=True) + size * spans.BASE).view(np.int64)[0])
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """For every bit whether an odd number of shingles fall on it."""
+    bits = max(SKETCH_BITS, 1 << (len(shingles) - 1).bit_length())
+    places = (spans.mix(shingles) & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=bits) & 1).astype(bool), bitorder="little").tobytes()
+
+
 def size_bounds(largest: int, percent: int = PERCENT) -> list[int]:
     """Least size of each class: a linked set is at most one class away."""
     bounds = [1]
@@ -100,16 +116,18 @@ def segment_entries(shingles: np.ndarray, count: int, scheme: int) -> np.ndarray
 
 
 def set_rows(texts: pa.Array, size: int = SHINGLE, percent: int = PERCENT) -> pa.Array:
-    """Struct of set size, set key and size class of each text."""
-    sizes, nodes, kinds = [], [], []
+    """Struct of set size, set key, size class and sketch of each text."""
+    sizes, nodes, kinds, sketches = [], [], [], []
     for part in slices(texts):
         sets = shingle_sets(part, size)
         bounds = size_bounds(max(map(len, sets), default=1), percent)
         sizes += [len(x) for x in sets]
         nodes += [set_key(x) if len(x) else None for x in sets]
         kinds += (np.searchsorted(bounds, [len(x) for x in sets], side="right") - 1).tolist()
-    return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(kinds, pa.int32())],
-                                      names=["n_shingles", "node", "kind"])
+        sketches += [sketch(x) if len(x) else None for x in sets]
+    return pa.StructArray.from_arrays(
+        [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(kinds, pa.int32()), pa.array(sketches, pa.binary())],
+        names=["n_shingles", "node", "kind", "sketch"])
 
 
 def index_rows(texts: pa.Array, size: int = SHINGLE, percent: int = PERCENT) -> pa.RecordBatch:
@@ -141,6 +159,32 @@ def index_rows(texts: pa.Array, size: int = SHINGLE, percent: int = PERCENT) ->
     return pa.record_batch({"entry": np.concatenate([entries, own[again], own[late]]), "node": nodes[holder], "scheme": schemes[holder]})
 
 
+def maybe_linked(sketches: list[bytes], sizes: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """For each set the place of a set that it is connected with by pairs whose sketches do not rule out a link."""
+    lengths = np.array([len(x) for x in sketches])
+    # Halves of a longer sketch add up to the shorter one of the same set.
+    words = np.empty((lengths.min() // 8, len(sketches)), dtype=np.uint64)
+    for length in np.unique(lengths):
+        at = np.flatnonzero(lengths == length)
+        whole = np.frombuffer(b"".join(sketches[i] for i in at), dtype=np.uint64)
+        words[:, at] = np.bitwise_xor.reduce(whole.reshape(len(at), -1, len(words)), axis=1).T
+    order, sizes, root = np.arange(len(sizes)), sizes.copy(), np.empty(len(sizes), dtype=np.int64)
+    end = 0  # sets before this place are reached, and those from ``at`` on still look for others
+    for at in range(len(order)):
+        if at == end:
+            start, end = order[at], end + 1
+        root[order[at]] = start
+        apart = np.zeros(len(order) - end, dtype=np.int64 if len(words) > 500 else np.uint16)
+        for word in words:
+            apart += np.bitwise_count(word[end:] ^ word[at])
+        most = (sizes[end:] + sizes[at]) * (100 - percent) // (100 + percent)
+        for found in (end + np.flatnonzero(apart <= most)).tolist():
+            for values in (order, sizes, *words):
+                values[end], values[found] = values[found], values[end]
+            end += 1
+    return root
+
+
 def linked(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
     """For each set the place of the first set that links connect it with."""
     n = len(sets)
@@ -182,6 +226,28 @@ def linked(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
         at = following
 
 
+def dealt(members: DataFrame, most: int) -> DataFrame:
+    """``members`` (root, node and more) once for every task (root, i, j) that compares them with others of their group.
+
+    A group of more than ``most`` is cut into slots of half as many, and every two slots meet in a task.
+    """
+    n = F.col("n")
+    slots = members.groupBy("root").agg(F.count("*").alias("n")).where(n > 1).select(
+        "root", F.when(n <= most, 1).otherwise(F.ceil(2 * n / most)).cast("int").alias("slots"))
+    slot = F.pmod(F.xxhash64("node"), F.col("slots")).cast("int")
+    others = F.when(F.col("slots") == 1, F.array(F.lit(0))).otherwise(
+        F.array_remove(F.sequence(F.lit(0), F.col("slots") - 1), F.col("slot")))
+    return members.join(slots, "root").withColumn("slot", slot).withColumn("other", F.explode(others)).select(
+        *members.columns, F.least("slot", "other").alias("i"), F.greatest("slot", "other").alias("j"))
+
+
+def _pairs(nodes: list[int], roots: np.ndarray) -> pa.Table:
+    """(a, b): every node and the one at its root's place."""
+    a = np.array(nodes, dtype=np.int64)
+    other = roots != np.arange(len(a))
+    return pa.table({"a": a[other], "b": a[roots[other]]})
+
+
 def link_components(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT, group_sets: int = GROUP_SETS) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -191,13 +257,13 @@ def link_components(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     """
     spark = docs.sparkSession
     ship_package(spark)
-    describe = F.arrow_udf(lambda texts: set_rows(texts, size, percent), "struct<n_shingles:bigint,node:bigint,kind:int>")
+    describe = F.arrow_udf(lambda texts: set_rows(texts, size, percent), "struct<n_shingles:bigint,node:bigint,kind:int,sketch:binary>")
     # Read several times below, and far smaller than the texts.
     stored = new_location(spark, "shingle-sets")
     docs.select("doc_id", describe("text").alias("x")).select("doc_id", "x.*").write.parquet(stored)
     index = spark.read.parquet(stored)
     sets = index.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.first("kind").alias("kind"))
+        F.min("doc_id").alias("first_id"), *[F.first(name).alias(name) for name in ("n_shingles", "kind", "sketch")])
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,17 +275,18 @@ def link_components(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     # A set takes part once for each of its size classes, so that groups do not grow from class to class.
     groups = components(connected.select(F.xxhash64("node", "scheme").alias("a"), F.xxhash64("low", "scheme").alias("b")))
 
-    classes = sets.select("node", "first_id", "kind", F.explode(F.array("kind", F.col("kind") - 1)).alias("scheme"))
+    classes = sets.select("node", "n_shingles", "sketch", "kind", F.explode(F.array("kind", F.col("kind") - 1)).alias("scheme"))
     members = classes.withColumn("member", F.xxhash64("node", "scheme")).join(groups.withColumnRenamed("node", "member"), "member")
     # Where all sets of a group are of the upper class, their own class compares them already.
-    slots = members.groupBy("root").agg(F.count("*").alias("n"), F.min(F.col("kind") - F.col("scheme")).alias("above")).where("n > 1 and above = 0").withColumn(
-        "slots", F.when(F.col("n") <= group_sets, 1).otherwise(F.ceil(2 * F.col("n") / group_sets)).cast("int"))
-    slot = F.pmod(F.xxhash64("node"), F.col("slots")).cast("int")
-    others = F.when(F.col("slots") == 1, F.array(F.lit(0))).otherwise(
-        F.array_remove(F.sequence(F.lit(0), F.col("slots") - 1), F.col("slot")))
-    dealt = members.join(slots, "root").withColumn("slot", slot).withColumn("other", F.explode(others)).select(
-        "first_id", "node", "root", F.least("slot", "other").alias("i"), F.greatest("slot", "other").alias("j"))
-    wanted = dealt.groupBy("first_id").agg(F.collect_set(F.struct("node", "root", "i", "j")).alias("places"))
+    own = members.where("kind = scheme").select("root").distinct()
+    sketched = dealt(members.join(own, "root", "left_semi").select("root", "node", "n_shingles", "sketch"), SKETCHES_PER_TEXT * group_sets)
+
+    def compare_sketches(group: pa.Table) -> pa.Table:
+        return _pairs(group["node"].to_pylist(), maybe_linked(group["sketch"].to_pylist(), group["n_shingles"].to_numpy(), percent))
+
+    near = components(sketched.groupBy("root", "i", "j").applyInArrow(compare_sketches, "a long, b long"))
+    wanted = dealt(near.join(sets.select("node", "first_id"), "node"), group_sets).groupBy("first_id").agg(
+        F.collect_set(F.struct("node", "root", "i", "j")).alias("places"))
     texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id"))).select(
         "text", F.explode("places").alias("place")).select("text", "place.*")
 
@@ -228,10 +295,7 @@ def link_components(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         for node, shingles in zip(group["node"].to_pylist(), shingle_sets(group["text"].combine_chunks(), size)):
             if len(shingles) and set_key(shingles) == node:  # else another text under the same id
                 found[node] = shingles
-        nodes = list(found)
-        roots = linked(list(found.values()), percent) if len(found) > 1 else np.arange(len(found))
-        pairs = [(nodes[i], nodes[r]) for i, r in enumerate(roots.tolist()) if i != r]
-        return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
+        return _pairs(list(found), linked(list(found.values()), percent) if len(found) > 1 else np.arange(len(found)))
 
     links = components(texts.groupBy("root", "i", "j").applyInArrow(compare, "a long, b long"))
     joined = sets.select("node", "first_id").join(links, "node", "left").select(
