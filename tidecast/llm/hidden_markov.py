@@ -69,8 +69,12 @@ BLOCK = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("t
                    ("tokens", pa.binary()), ("hashes", pa.binary()), ("words", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))])
 
 
-def expected_counts(sequences: np.ndarray, filled: np.ndarray, start: np.ndarray, move: np.ndarray, emit: np.ndarray) -> tuple:
-    """Expected starts, moves and emissions of pieces (rows of kinds); ``filled`` marks the real tokens."""
+def expected_counts(sequences: np.ndarray, filled: np.ndarray, start: np.ndarray, move: np.ndarray, emit: np.ndarray,
+                    emitted: np.ndarray | None = None) -> tuple:
+    """Expected starts, moves and emissions of pieces (rows of kinds); ``filled`` marks the real tokens.
+
+    Emissions are added to ``emitted`` if given, since a table of a block's vocabulary is large.
+    """
     steps, n = sequences.shape[1], len(sequences)
     chance = np.where(filled.T[:, :, None], emit.T[sequences.T], 1.0)
     forward, scale = np.empty((steps, n, len(start))), np.empty((steps, n, 1))
@@ -90,7 +94,9 @@ def expected_counts(sequences: np.ndarray, filled: np.ndarray, start: np.ndarray
         state[t - 1] = forward[t - 1] * back
     real = filled.T.ravel()
     kinds = sequences.T.ravel()[real]
-    emitted = np.stack([np.bincount(kinds, state[:, :, s].ravel()[real], emit.shape[1]) for s in range(len(start))])
+    emitted = np.zeros(emit.shape) if emitted is None else emitted
+    for s, total in enumerate(emitted):
+        total += np.bincount(kinds, state[:, :, s].ravel()[real], len(total))
     return state[0].sum(axis=0), moves * move, emitted
 
 
@@ -113,7 +119,7 @@ def log10_likelihood(kinds: np.ndarray, lengths: np.ndarray, start: np.ndarray,
 
 def _pieces(row: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Training texts of a block as matrices of tokens and of which places are filled."""
-    kinds = np.frombuffer(row["tokens"], "<u4").astype(np.int64)
+    kinds = np.frombuffer(row["tokens"], "<u4")
     lengths = np.array(row["lengths"])
     first, training = np.cumsum(lengths) - lengths, np.array(row["training"], dtype=bool)
     first, lengths = first[training], lengths[training]
@@ -194,7 +200,10 @@ def chances(expected: np.ndarray, sizes: np.ndarray, n: int, v: int) -> np.ndarr
 
     A word without a preference, or never seen in training, has the same chance (c+1)/(n+v+1) in every state.
     """
-    return ((expected * (n / np.maximum(sizes, 1e-9)) + 1) / (n + v + 1)).T
+    found = expected * (n / np.maximum(sizes, 1e-9))
+    found += 1
+    found /= n + v + 1
+    return found.T
 
 
 EXPECTED = "group long, block long, expected binary"
@@ -214,8 +223,9 @@ def fit(blocks: DataFrame, links: DataFrame, groups: int, n: int, v: int, states
             emit = chances(_of_block(parts, "expected", "<f4").reshape(-1, states), sizes, n, v)
             started, moved, emitted = np.zeros(states), np.zeros((states, states)), np.zeros(emit.shape)
             for sequences, filled in _pieces(row):
-                for total, x in zip((started, moved, emitted), expected_counts(sequences, filled, start, move, emit)):
-                    total += x
+                begun, went, _ = expected_counts(sequences, filled, start, move, emit, emitted)
+                started += begun
+                moved += went
             by_word, found = emitted.T[:, :-1].astype("<f4"), list(_slices(row["hashes"], groups))
             sums = np.concatenate([started, moved.ravel(), emitted.sum(axis=1)]).tolist()
             return pa.table({"group": [g for g, _, _ in found], "block": [row["block"]] * len(found),
