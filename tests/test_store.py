@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import threading
 
 import pandas as pd
 import pytest
@@ -92,6 +93,34 @@ def test_stream_with_late_files_and_restart(spark, raw, tmp_path):
     assert 12345.0 in [r[2] for r in _rows(ingest.read_streamed_panel(spark, target))]
 
 
+def test_a_batch_joins_its_part_of_the_request_log_by_shuffle(spark, raw):
+    quotes, fetch_log = raw
+    ids = [r[0] for r in fetch_log.select("fetch_id").orderBy("fetch_id").limit(5).collect()]
+    found = ingest.with_requests(quotes.filter(F.col("fetch_id").isin(ids)), fetch_log)
+    assert found.count() == Q.usable_quotes(quotes, fetch_log).filter(F.col("fetch_id").isin(ids)).count()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert ingest.with_requests(quotes.limit(0), fetch_log).count() == 0
+
+
+def test_groups_are_written_together_and_committed_alone(spark, raw, tmp_path, monkeypatch):
+    quotes, fetch_log = raw
+    write, commit, now = restart.write_attempt, restart.commit_jobs, {"writing": 0}
+    together, apart = threading.Barrier(2, timeout=60), []
+
+    def writing(*args):
+        together.wait()  # two groups have to be here at once
+        now["writing"] += 1
+        try:
+            return write(*args)
+        finally:
+            now["writing"] -= 1
+
+    monkeypatch.setattr(restart, "write_attempt", writing)
+    monkeypatch.setattr(restart, "commit_jobs", lambda *args: apart.append(now["writing"]) or commit(*args))
+    assert restart.load_by_job(quotes, fetch_log, str(tmp_path / "by-job"), 4, max_commits=2) == 2
+    assert apart == [0, 0]
+
+
 def test_fetcher_rejects_failures_and_empty_downloads(spark):
     # Made-up vendor responses for three made-up symbols.
     def fetcher(ticker):
